@@ -141,3 +141,237 @@ def with_industry_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period transactions with their industry description."""
     ctx = _ctx(spark, data_dir)
     return lk.with_industry_name(ctx.slice(), ctx.lookup())
+
+
+# Slices and directories ---------------------------------------------------
+
+from cardpulse.operators import cards as cards_ops
+from cardpulse.operators import market, persona, slices, wallet
+from cardpulse.plans import reports
+from cardpulse.session import fresh_path
+
+MARKETPLACE_MERCHANT = 61407
+GROCERY_MCC = 5411
+CHAIN_MERCHANT = 20011
+
+
+def merchant_transactions_job(spark: SparkSession, data_dir: str, merchant_id: int = MARKETPLACE_MERCHANT) -> DataFrame:
+    """Period rows of one merchant (by default the largest online marketplace)."""
+    return slices.merchant_transactions(_ctx(spark, data_dir).slice(), merchant_id)
+
+
+def industry_transactions_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
+    """Period rows of one industry code."""
+    return slices.industry_transactions(_ctx(spark, data_dir).slice(), mcc)
+
+
+def online_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-commerce rows of the period."""
+    return slices.online_transactions(_ctx(spark, data_dir).slice())
+
+
+def merchant_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant of the history with row count and first and last purchase."""
+    return slices.merchant_directory(_ctx(spark, data_dir).current())
+
+
+def merchant_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct selling locations of every merchant in the period."""
+    return slices.merchant_locations(_ctx(spark, data_dir).slice())
+
+
+# Market -------------------------------------------------------------------
+
+
+def merchant_industry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One industry and description per merchant of the period."""
+    ctx = _ctx(spark, data_dir)
+    return market.merchant_industry(ctx.slice(), ctx.lookup())
+
+
+def market_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's share of its industry's revenue."""
+    ctx = _ctx(spark, data_dir)
+    tx = ctx.slice()
+    return market.market_share(tx, market.merchant_industry(tx, ctx.lookup()))
+
+
+def market_share_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant and industry pie slices of every merchant."""
+    return market.market_share_slices(market_share_job(spark, data_dir))
+
+
+def peer_transactions_job(spark: SparkSession, data_dir: str, merchant_id: int = CHAIN_MERCHANT) -> DataFrame:
+    """Period rows of the industry a merchant belongs to."""
+    ctx = _ctx(spark, data_dir)
+    tx = ctx.slice()
+    return market.peer_transactions(tx, market.merchant_industry(tx, ctx.lookup()), merchant_id)
+
+
+# Persona ------------------------------------------------------------------
+
+
+def industry_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known buyers of every industry in the period."""
+    ctx = _ctx(spark, data_dir)
+    return persona.industry_customers(ctx.slice(), ctx.holders())
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir)
+    return persona.buyer_profiles(persona.industry_customers(ctx.slice(), ctx.holders()), ctx.period.anchor)
+
+
+def with_age_job(spark: SparkSession, data_dir: str, anchor: str = "2020-11") -> DataFrame:
+    """Age of every card holder at the anchor month."""
+    return persona.with_age(_ctx(spark, data_dir).holders(), anchor)
+
+
+def with_income_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income class of every card holder."""
+    return persona.with_income_class(_ctx(spark, data_dir).holders())
+
+
+def avg_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age of each industry's known buyers."""
+    return persona.avg_age(_profiles(spark, data_dir))
+
+
+def age_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-year age bins of each industry's known buyers."""
+    return persona.age_histogram(_profiles(spark, data_dir))
+
+
+def avg_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean income of each industry's known buyers."""
+    return persona.avg_income(_profiles(spark, data_dir))
+
+
+def income_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income-class distribution of each industry's known buyers."""
+    return persona.income_distribution(_profiles(spark, data_dir))
+
+
+def income_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each industry's mean income on its class bar."""
+    profiles = _profiles(spark, data_dir)
+    return persona.income_position(persona.avg_income(profiles), persona.income_distribution(profiles))
+
+
+def gender_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Female and male shares of each industry's known buyers."""
+    return persona.gender_split(_profiles(spark, data_dir))
+
+
+def avg_credit_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean credit score and band of each industry's known buyers."""
+    return persona.avg_credit_score(_profiles(spark, data_dir))
+
+
+def avg_monthly_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly spend of each industry's buyers."""
+    return persona.avg_monthly_spend(_ctx(spark, data_dir).slice())
+
+
+# Cards --------------------------------------------------------------------
+
+
+def normalize_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical type group and title-cased brand of every card."""
+    return cards_ops.normalize_cards(_ctx(spark, data_dir).cards())
+
+
+def with_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period rows with their card's brand and type."""
+    ctx = _ctx(spark, data_dir)
+    return cards_ops.with_cards(ctx.slice(), ctx.cards())
+
+
+def card_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per industry, card brand and card type."""
+    ctx = _ctx(spark, data_dir)
+    return cards_ops.card_usage(ctx.slice(), ctx.cards())
+
+
+def card_usage_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-type shares within each industry and brand."""
+    return cards_ops.card_usage_share(card_usage_job(spark, data_dir))
+
+
+# Wallet -------------------------------------------------------------------
+
+
+def cohort_transactions_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
+    """Everything the buyers of one industry bought in the period."""
+    return wallet.cohort_transactions(_ctx(spark, data_dir).slice(), mcc)
+
+
+def wallet_by_industry_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
+    """Where one industry's buyers spend, per industry."""
+    ctx = _ctx(spark, data_dir)
+    return wallet.wallet_by_industry(ctx.slice(), ctx.lookup(), mcc)
+
+
+def wallet_top_and_other_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
+    """One industry's wallet reduced to itself, its top four others and a remainder."""
+    return wallet.wallet_top_and_other(wallet_by_industry_job(spark, data_dir, mcc), mcc)
+
+
+def all_industry_wallet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallet of every industry at once."""
+    ctx = _ctx(spark, data_dir)
+    return wallet.all_industry_wallet(ctx.slice(), ctx.lookup())
+
+
+# Reports ------------------------------------------------------------------
+
+
+def merchant_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile row of every merchant of the period."""
+    ctx = _ctx(spark, data_dir)
+    return reports.merchant_profile(ctx.slice(), ctx.lookup(), ctx.period)
+
+
+def industry_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI row of every industry of the period."""
+    ctx = _ctx(spark, data_dir)
+    return reports.industry_kpis(ctx.slice(), ctx.period)
+
+
+def merchant_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI row of every merchant of the period."""
+    ctx = _ctx(spark, data_dir)
+    return reports.merchant_kpis(ctx.slice(), ctx.period)
+
+
+def industry_persona_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer-persona row of every industry of the period."""
+    ctx = _ctx(spark, data_dir)
+    return reports.industry_persona(ctx.slice(), ctx.holders(), ctx.period)
+
+
+def merchant_growth_leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest-growing merchants of every industry."""
+    ctx = _ctx(spark, data_dir)
+    return reports.merchant_growth_leaders(ctx.slice(), ctx.lookup())
+
+
+def format_report_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC, path: str | None = None) -> DataFrame:
+    """Export one industry's league table as display text to CSV; returns the exported rows."""
+    ctx = _ctx(spark, data_dir)
+    formatted = reports.format_report(sales.merchant_kpi_table(ctx.slice()), mcc)
+    target = path or fresh_path(spark, "league-export")
+    reports.write_csv_export(formatted, target)
+    schema = "rank int, merchant_id bigint, revenue string, txn_count string, avg_ticket string, buyers string, txn_per_buyer string"
+    return spark.read.schema(schema).option("header", True).csv(target)
+
+
+def industry_kpis_history_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Industry KPIs for every anchor month, written one partition per anchor."""
+    history = reports.industry_kpis_history(_ctx(spark, data_dir).current())
+    target = path or fresh_path(spark, "kpi-history")
+    reports.write_kpis_history(history, target)
+    return spark.read.parquet(target).select(
+        F.col("anchor").cast("string").alias("anchor"), "mcc", "revenue", "avg_ticket", "txn_per_buyer",
+        "buyers", "growth_pct", "spend_share_pct", "online_pct",
+    )
