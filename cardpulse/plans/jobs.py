@@ -375,3 +375,57 @@ def industry_kpis_history_job(spark: SparkSession, data_dir: str, path: str | No
         F.col("anchor").cast("string").alias("anchor"), "mcc", "revenue", "avg_ticket", "txn_per_buyer",
         "buyers", "growth_pct", "spend_share_pct", "online_pct",
     )
+
+
+# Ingest and validation ----------------------------------------------------
+
+from cardpulse.operators import ingest, quality
+from cardpulse.session import workspace
+
+CORRECTION_CUT = "2021-06-01 00:00:00"
+
+
+def ingest_transactions_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store one current row per transaction id by purchase month; quarantine undatable ids."""
+    workspace(spark)
+    base = path or fresh_path(spark, "transactions")
+    ingest.ingest_transactions(_ctx(spark, data_dir).raw.feed(), f"{base}/current", f"{base}/quarantine")
+    return ingest.read_month_table(spark, f"{base}/current")
+
+
+def partition_by_month_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lay current rows out one folder per month and report each month."""
+    target = path or fresh_path(spark, "months")
+    ingest.write_month_table(_ctx(spark, data_dir).current(), target)
+    return ingest.month_report(ingest.read_month_table(spark, target))
+
+
+def merge_late_corrections_job(spark: SparkSession, data_dir: str, cut: str = CORRECTION_CUT) -> DataFrame:
+    """Build the table from lines received before ``cut``, merge the rest, report changed ids."""
+    workspace(spark)
+    base = fresh_path(spark, "corrections")
+    feed = _ctx(spark, data_dir).raw.feed()
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    ingest.ingest_transactions(feed.where(F.col("received_at") < cut_ts), f"{base}/current", f"{base}/quarantine")
+    return ingest.merge_lines(
+        spark, feed.where(F.col("received_at") >= cut_ts), f"{base}/current", f"{base}/quarantine"
+    )
+
+
+def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation report of the raw feed per purchase month."""
+    return quality.feed_quality_report(_ctx(spark, data_dir).raw.feed())
+
+
+def holder_export_quality_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Card-holder checks; failing ids are written to a quarantine table per check."""
+    holders = _ctx(spark, data_dir).holders()
+    target = path or fresh_path(spark, "holder-quarantine")
+    quality.holder_failures(holders).write.mode("overwrite").partitionBy("check_name").parquet(target)
+    return quality.holder_export_quality(holders)
+
+
+def orphan_reference_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken references between the feed, the holder export and the card export."""
+    ctx = _ctx(spark, data_dir)
+    return quality.orphan_reference_report(ctx.current(), ctx.holders(), ctx.cards())
