@@ -429,3 +429,46 @@ def orphan_reference_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Broken references between the feed, the holder export and the card export."""
     ctx = _ctx(spark, data_dir)
     return quality.orphan_reference_report(ctx.current(), ctx.holders(), ctx.cards())
+
+
+# Cleaning -----------------------------------------------------------------
+
+from cardpulse.operators import cleaning
+from cardpulse.sources.raw import CARDS, FEED, HOLDERS
+
+EXPORTS = (FEED, HOLDERS, CARDS)
+HOLDER_MONEY = ["per_capita_income", "yearly_income", "total_debt"]
+
+
+def profile_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units found in every column of the card-holder export, with the verdict."""
+    return cleaning.profile_units(_ctx(spark, data_dir).holders())
+
+
+def strip_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holder export's money columns as numbers, unparsable text kept aside."""
+    holders = _ctx(spark, data_dir).holders()
+    return cleaning.strip_units(holders, HOLDER_MONEY, key="id")
+
+
+def clean_raw_tables_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Unit-clean the three exports, write the cleaned copies and report every column."""
+    base = path or fresh_path(spark, "cleaned")
+    raw = _ctx(spark, data_dir).raw
+    results = [cleaning.clean_table(spark, name, raw.table(name), f"{base}/{name}") for name in EXPORTS]
+    return cleaning.cleaning_report(spark, results)
+
+
+def csv_to_parquet_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Round-trip the three exports through header CSV into Parquet and report the schemas."""
+    base = path or fresh_path(spark, "csv-round-trip")
+    raw = _ctx(spark, data_dir).raw
+    reports_ = []
+    for name in EXPORTS:
+        cleaning.write_header_csv(raw.table(name), f"{base}/csv/{name}")
+        table = cleaning.csv_to_parquet(spark, f"{base}/csv/{name}", f"{base}/parquet/{name}")
+        reports_.append(cleaning.column_report(name, table))
+    out = reports_[0]
+    for r in reports_[1:]:
+        out = out.unionByName(r)
+    return out
