@@ -472,3 +472,61 @@ def csv_to_parquet_job(spark: SparkSession, data_dir: str, path: str | None = No
     for r in reports_[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Streaming ----------------------------------------------------------------
+
+from cardpulse.streaming import ingest_stream
+from cardpulse.streaming.landing import stage_feed
+from cardpulse.streaming.live_revenue import LiveRevenue
+
+REPLAY_CHUNKS = 4
+
+
+def _replay_in_two_runs(spark: SparkSession, data_dir: str, landing: str, run) -> None:
+    """Replay the feed through a stream: half the chunks, a stop, then the rest."""
+    feed = _ctx(spark, data_dir).raw.feed()
+    half = REPLAY_CHUNKS // 2
+    stage_feed(feed, landing, REPLAY_CHUNKS, 0, half)
+    run()
+    stage_feed(feed, landing, REPLAY_CHUNKS, half, None)
+    run()
+
+
+def stream_ingest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed replayed through the continuous ingest, stopped and restarted once; final table."""
+    workspace(spark)
+    base = fresh_path(spark, "stream-ingest")
+    table, quarantine = f"{base}/current", f"{base}/quarantine"
+
+    def run() -> None:
+        ingest_stream.run_ingest_stream(spark, f"{base}/landing", table, quarantine, f"{base}/_checkpoint")
+
+    _replay_in_two_runs(spark, data_dir, f"{base}/landing", run)
+    return ingest_stream.current_table(spark, table)
+
+
+def _live_revenue(spark: SparkSession, data_dir: str) -> tuple[LiveRevenue, SparkSession]:
+    workspace(spark)
+    live = LiveRevenue(fresh_path(spark, "live-revenue"))
+    landing = f"{live.base}/landing"
+    _replay_in_two_runs(spark, data_dir, landing, lambda: live.run(spark, landing))
+    return live, spark
+
+
+def stream_monthly_merchant_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live revenue per merchant and purchase month, lines up to 30 days late accepted."""
+    live, _ = _live_revenue(spark, data_dir)
+    return live.monthly_result(spark)
+
+
+def stream_late_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that arrived more than 30 days after their purchase."""
+    live, _ = _live_revenue(spark, data_dir)
+    return live.late_result(spark)
+
+
+def stream_daily_industry_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live daily revenue, transactions and online transactions per industry."""
+    live, _ = _live_revenue(spark, data_dir)
+    return live.daily_result(spark)
