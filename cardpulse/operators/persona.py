@@ -217,7 +217,8 @@ def avg_credit_score(profiles: DataFrame) -> DataFrame:
 
 def mean_spend_per_month(spend, months) -> F.Column:
     """Aggregate: mean over rows of ``spend / months`` from an exact decimal sum."""
-    scaled = spend * F.lit(MONTHS_LCM) / months
+    per_month_factor = (F.lit(MONTHS_LCM) / months).cast("long")
+    scaled = spend * per_month_factor
     return F.sum(scaled).cast("double") / (F.lit(float(MONTHS_LCM)) * F.count(F.lit(1)))
 
 

@@ -530,3 +530,37 @@ def stream_daily_industry_revenue_job(spark: SparkSession, data_dir: str) -> Dat
     """Live daily revenue, transactions and online transactions per industry."""
     live, _ = _live_revenue(spark, data_dir)
     return live.daily_result(spark)
+
+
+# Whole-history analytics and the dashboard --------------------------------
+
+from cardpulse.operators import approx, forecast, segments
+from cardpulse.plans.dashboard import Selection, dashboard_views
+
+
+def approx_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per merchant and month over all history."""
+    return approx.approx_distinct_buyers(_ctx(spark, data_dir).current())
+
+
+def approx_ticket_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ticket-size quantiles per industry over all history."""
+    return approx.approx_ticket_quantiles(_ctx(spark, data_dir).current())
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer personas from k-means over each holder's spending mix."""
+    ctx = _ctx(spark, data_dir)
+    return segments.customer_segments(ctx.current(), ctx.holders())
+
+
+def industry_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month revenue forecast per industry from its monthly trend."""
+    return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current())
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
+    """Every dashboard view of one selection (default: 2020-11, three months, 5411, merchant 61407)."""
+    sel = selection or Selection()
+    ctx = _ctx(spark, data_dir, sel.anchor, sel.mode)
+    return dashboard_views(ctx.slice(), ctx.holders(), ctx.cards(), ctx.lookup(), sel)
