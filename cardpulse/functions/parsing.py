@@ -10,44 +10,51 @@ from pyspark.sql import functions as F
 
 from cardpulse.schema import MONEY, MONEY_SUM
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# Characters removed by ``strip_space``: ASCII white space.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Accepted purchase-time layouts, all with zero-padded fields:
 # 'yyyy-MM-dd HH:mm', 'yyyy-MM-dd HH:mm:ss' and 'MM/dd/yyyy HH:mm'.
-_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
-_US_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+_US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+
+# The common money form ``$14.57`` / ``$-77.00``, parsed without the general rules.
+_PLAIN_DOLLARS = r"^\$-?\d+(\.\d{1,2})?$"
 
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    return F.trim(col, F.lit(_WHITE_SPACE))
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int_at(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def purchase_time(raw: Column) -> Column:
     """Parse a feed ``date`` into TIMESTAMP_NTZ, or NULL when it fits no layout.
 
-    Impossible calendar values (February 30th, hour 24) give NULL instead of
-    failing the job. The result does not depend on the session time zone.
+    One regular expression checks the layout; the fields are then read at
+    fixed positions. Impossible calendar values (February 30th, hour 24) give
+    NULL instead of failing the job. The result does not depend on the
+    session time zone.
     """
     text = strip_space(raw)
     iso = F.try_make_timestamp_ntz(
-        _group(text, _ISO_TIME, 1),
-        _group(text, _ISO_TIME, 2),
-        _group(text, _ISO_TIME, 3),
-        _group(text, _ISO_TIME, 4),
-        _group(text, _ISO_TIME, 5),
-        F.coalesce(_group(text, _ISO_TIME, 6), F.lit(0)),
+        _int_at(text, 1, 4),
+        _int_at(text, 6, 2),
+        _int_at(text, 9, 2),
+        _int_at(text, 12, 2),
+        _int_at(text, 15, 2),
+        # Read seconds only when present: casting an empty field is slow.
+        F.when(F.length(text) > 16, _int_at(text, 18, 2)).otherwise(F.lit(0)),
     )
     us = F.try_make_timestamp_ntz(
-        _group(text, _US_TIME, 3),
-        _group(text, _US_TIME, 1),
-        _group(text, _US_TIME, 2),
-        _group(text, _US_TIME, 4),
-        _group(text, _US_TIME, 5),
+        _int_at(text, 7, 4),
+        _int_at(text, 1, 2),
+        _int_at(text, 4, 2),
+        _int_at(text, 12, 2),
+        _int_at(text, 15, 2),
         F.lit(0),
     )
     return F.when(text.rlike(_ISO_TIME), iso).when(text.rlike(_US_TIME), us)
@@ -59,13 +66,17 @@ def parse_amount(raw: Column) -> Column:
     A leading sign and one ``$`` may come in either order and the sign is kept;
     a trailing run of letters and spaces (a currency code) is dropped; ``,`` is
     read as ``.``. The rest must be a number with at most two decimals,
-    otherwise the result is NULL (so ``$1,234.56`` stays unparsed).
+    otherwise the result is NULL (so ``$1,234.56`` stays unparsed). The common
+    ``$14.57`` form takes a one-regex path.
     """
-    body = F.regexp_replace(strip_space(raw), r"[\p{L}\s]+$", "")
+    text = strip_space(raw)
+    plain = F.substring(text, 2, 64).try_cast(MONEY)
+    body = F.regexp_replace(text, r"[\p{L}\s]+$", "")
     negative = body.rlike(r"^(-\$?|\$-)")
     digits = F.translate(F.regexp_replace(body, r"^([-+]\$?|\$[-+]?)", ""), ",", ".")
     signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits)
-    return F.when(digits.rlike(r"^\d+(\.\d{1,2})?$"), signed.try_cast(MONEY))
+    general = F.when(digits.rlike(r"^\d+(\.\d{1,2})?$"), signed.try_cast(MONEY))
+    return F.when(text.rlike(_PLAIN_DOLLARS), plain).otherwise(general)
 
 
 def money_sum(col: Column | str) -> Column:

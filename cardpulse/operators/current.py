@@ -42,15 +42,14 @@ def typed_lines(feed: DataFrame) -> DataFrame:
     Columns follow the current-table layout, so later steps can union or merge
     typed lines with stored rows directly.
     """
-    ts = purchase_time(F.col("date"))
-    amt = parse_amount(F.col("amount"))
-    typed = feed.withColumns(
+    parsed = feed.withColumns({"ts": purchase_time(F.col("date")), "amt": parse_amount(F.col("amount"))})
+    typed = parsed.withColumns(
         {
-            "ts": ts,
-            "amt": amt,
-            "amount_unparsed": F.when(amt.isNull(), F.col("amount")),
+            "amount_unparsed": F.when(F.col("amt").isNull(), F.col("amount")),
+            "year": F.year("ts"),
+            "month": F.month("ts"),
         }
-    ).withColumns({"year": F.year("ts"), "month": F.month("ts")})
+    )
     return typed.select(*CURRENT_COLUMNS)
 
 

@@ -49,11 +49,14 @@ RAW_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 def typed_with_raw(lines: DataFrame) -> DataFrame:
     """Raw feed lines plus the typed columns of the current table."""
-    ts = purchase_time(F.col("date"))
-    amt = parse_amount(F.col("amount"))
-    return lines.withColumns(
-        {"ts": ts, "amt": amt, "amount_unparsed": F.when(amt.isNull(), F.col("amount"))}
-    ).withColumns({"year": F.year("ts"), "month": F.month("ts")})
+    parsed = lines.withColumns({"ts": purchase_time(F.col("date")), "amt": parse_amount(F.col("amount"))})
+    return parsed.withColumns(
+        {
+            "amount_unparsed": F.when(F.col("amt").isNull(), F.col("amount")),
+            "year": F.year("ts"),
+            "month": F.month("ts"),
+        }
+    )
 
 
 def write_month_table(current: DataFrame, path: str) -> None:
