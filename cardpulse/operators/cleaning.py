@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardpulse.functions.units import cell_unit, strip_unit
 
@@ -25,13 +26,20 @@ def as_text(table: DataFrame) -> DataFrame:
     return table.select(*[F.col(c).cast("string").alias(c) for c in table.columns])
 
 
+# Column types whose text form can never carry a unit: integers print as
+# digits, and timestamps, dates and booleans never match the unit pattern.
+_UNITLESS_TYPES = (T.IntegralType, T.TimestampType, T.TimestampNTZType, T.DateType, T.BooleanType)
+
+
 def profile_units(table: DataFrame) -> DataFrame:
     """``(column_name, units, n_units, verdict)`` for every column, in one pass.
 
     Units are case-sensitive and sorted by code point; ``verdict`` is
-    ``none``, ``single`` or ``mixed``.
+    ``none``, ``single`` or ``mixed``. Columns of unit-free types are reported
+    without scanning their cells.
     """
-    text = as_text(table)
+    scanned = [f.name for f in table.schema.fields if not isinstance(f.dataType, _UNITLESS_TYPES)]
+    text = as_text(table.select(*scanned)) if scanned else table.limit(0).select(F.lit("").alias("_none"))
     cells = text.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text.columns])

@@ -562,5 +562,9 @@ def industry_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
 def dashboard_refresh_job(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Every dashboard view of one selection (default: 2020-11, three months, 5411, merchant 61407)."""
     sel = selection or Selection()
+    workspace(spark)
     ctx = _ctx(spark, data_dir, sel.anchor, sel.mode)
-    return dashboard_views(ctx.slice(), ctx.holders(), ctx.cards(), ctx.lookup(), sel)
+    # Every view starts from the same period slice: materialise it once in the
+    # shared checkpoint folder so the views read it instead of the raw feed.
+    period_rows = ctx.slice().checkpoint(eager=True)
+    return dashboard_views(period_rows, ctx.holders(), ctx.cards(), ctx.lookup(), sel)
