@@ -80,3 +80,23 @@ def quarantined_transactions(feed: DataFrame) -> DataFrame:
     """Ids whose latest version cannot be dated, with the raw date text kept."""
     latest = latest_versions(feed.withColumn("ts", purchase_time(F.col("date"))))
     return latest.where(F.col("ts").isNull()).drop("ts")
+
+
+def current_rows_where(feed: DataFrame, condition, prefilter=None) -> DataFrame:
+    """Current rows satisfying ``condition`` on typed columns, without deduplicating everything.
+
+    A line is current when its ``received_at`` is the latest of its id. The
+    latest arrival per id needs only ``(id, received_at)``, a narrow
+    aggregate with a map-side partial step; only lines that satisfy the
+    condition travel whole to the join with it. For a three-month period over
+    ten years of history this shrinks the wide shuffle to the period's lines,
+    and Spark may add a runtime Bloom filter on ``id`` from the small side.
+    ``prefilter``, a cheap test on the raw columns that never rejects a line
+    meeting ``condition``, spares the parse of all other lines.
+    """
+    latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
+    raw = feed if prefilter is None else feed.where(prefilter)
+    candidates = typed_lines(raw).where(condition)
+    joined = candidates.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
+    # Copies of a line are identical in every column: a hash distinct keeps one.
+    return joined.drop("_latest").distinct()

@@ -76,6 +76,20 @@ def in_period(period: Period):
     )
 
 
+def raw_text_may_fall_in(period: Period, raw_date: str = "date"):
+    """Cheap test on the raw date text that keeps every line whose purchase can fall in the period.
+
+    ISO text starts with ``yyyy-MM``; US text is ``MM/dd/yyyy``. Lines failing
+    this test cannot parse to a time inside the period, so they are dropped
+    before the costlier parse.
+    """
+    text = F.trim(F.col(raw_date), F.lit(" \t\n\r\f\u000b"))
+    iso_keys = [f"{y:04d}-{m:02d}" for y, m in period.months()]
+    us_keys = [f"{m:02d}/{y:04d}" for y, m in period.months()]
+    us_key = F.concat(F.substring(text, 1, 2), F.lit("/"), F.substring(text, 7, 4))
+    return F.substring(text, 1, 7).isin(iso_keys) | us_key.isin(us_keys)
+
+
 def period_slice(current: DataFrame, period: Period) -> DataFrame:
     """Current rows whose purchase falls in the period, analysis columns only."""
     return current.where(in_period(period)).select(*PERIOD_COLUMNS)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardpulse.operators.current import current_transactions
+from cardpulse.operators.current import current_rows_where, current_transactions
 from cardpulse.operators.lookup import load_mcc_lookup
-from cardpulse.operators.periods import Period, period_slice
+from cardpulse.operators.periods import Period, in_period, period_slice, raw_text_may_fall_in
 from cardpulse.sources.raw import RawTables
 
 DEFAULT_PERIOD = Period("2020-11", "last_3_months")
@@ -34,7 +35,13 @@ class JobContext:
         return current_transactions(self.raw.feed())
 
     def slice(self) -> DataFrame:
-        return period_slice(self.current(), self.period)
+        """The period's current rows, deduplicating only the period's lines in full."""
+        rows = current_rows_where(
+            self.raw.feed(),
+            in_period(self.period) & F.col("ts").isNotNull(),
+            prefilter=raw_text_may_fall_in(self.period),
+        )
+        return period_slice(rows, self.period)
 
     def lookup(self) -> DataFrame:
         return load_mcc_lookup(self.raw.lookup_source())
