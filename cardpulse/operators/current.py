@@ -82,7 +82,7 @@ def quarantined_transactions(feed: DataFrame) -> DataFrame:
     return latest.where(F.col("ts").isNull()).drop("ts")
 
 
-def current_rows_where(feed: DataFrame, condition, prefilter=None) -> DataFrame:
+def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list[str] | None = None) -> DataFrame:
     """Current rows satisfying ``condition`` on typed columns, without deduplicating everything.
 
     A line is current when its ``received_at`` is the latest of its id. The
@@ -92,11 +92,14 @@ def current_rows_where(feed: DataFrame, condition, prefilter=None) -> DataFrame:
     ten years of history this shrinks the wide shuffle to the period's lines,
     and Spark may add a runtime Bloom filter on ``id`` from the small side.
     ``prefilter``, a cheap test on the raw columns that never rejects a line
-    meeting ``condition``, spares the parse of all other lines.
+    meeting ``condition``, spares the parse of all other lines. ``columns``
+    (which must include ``id``) limits the output, so the scan reads only
+    what the caller needs.
     """
     latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
     raw = feed if prefilter is None else feed.where(prefilter)
     candidates = typed_lines(raw).where(condition)
     joined = candidates.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
+    kept = joined.select(*(columns or CURRENT_COLUMNS))
     # Copies of a line are identical in every column: a hash distinct keeps one.
-    return joined.drop("_latest").distinct()
+    return kept.distinct()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.parsing import money_sum, percent, year_month
+from cardpulse.functions.parsing import money_sum, year_month
 from cardpulse.operators.lookup import with_industry_name
 from cardpulse.operators.persona import mean_spend_per_month
 

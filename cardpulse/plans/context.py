@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.current import current_rows_where, current_transactions
 from cardpulse.operators.lookup import load_mcc_lookup
-from cardpulse.operators.periods import Period, in_period, period_slice, raw_text_may_fall_in
+from cardpulse.operators.periods import Period, in_period, raw_text_may_fall_in
+from cardpulse.schema import PERIOD_COLUMNS
 from cardpulse.sources.raw import RawTables
 
 DEFAULT_PERIOD = Period("2020-11", "last_3_months")
@@ -36,12 +37,12 @@ class JobContext:
 
     def slice(self) -> DataFrame:
         """The period's current rows, deduplicating only the period's lines in full."""
-        rows = current_rows_where(
+        return current_rows_where(
             self.raw.feed(),
             in_period(self.period) & F.col("ts").isNotNull(),
             prefilter=raw_text_may_fall_in(self.period),
+            columns=PERIOD_COLUMNS,
         )
-        return period_slice(rows, self.period)
 
     def lookup(self) -> DataFrame:
         return load_mcc_lookup(self.raw.lookup_source())

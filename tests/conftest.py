@@ -12,7 +12,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from cardpulse.session import build_session  # noqa: E402
+from cardpulse.session import build_session
 
 
 def data_root() -> str:

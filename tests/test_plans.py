@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from cardpulse.operators import ingest, sales, slices
 from cardpulse.operators.current import current_transactions
