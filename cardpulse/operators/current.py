@@ -77,9 +77,15 @@ def current_transactions(feed: DataFrame) -> DataFrame:
 
 
 def quarantined_transactions(feed: DataFrame) -> DataFrame:
-    """Ids whose latest version cannot be dated, with the raw date text kept."""
-    latest = latest_versions(feed.withColumn("ts", purchase_time(F.col("date"))))
-    return latest.where(F.col("ts").isNull()).drop("ts")
+    """Ids whose latest version cannot be dated, as their raw feed line.
+
+    Only undatable lines travel whole; the latest arrival per id is the same
+    narrow aggregate as in ``current_rows_where``.
+    """
+    latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
+    undatable = feed.where(purchase_time(F.col("date")).isNull())
+    joined = undatable.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
+    return joined.select(*feed.columns).distinct()
 
 
 def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardpulse.functions.parsing import parse_amount, purchase_time
-from cardpulse.operators.current import latest_versions
+from cardpulse.operators.current import current_transactions, latest_versions, quarantined_transactions
 from cardpulse.schema import CURRENT_COLUMNS, FEED_SCHEMA
 from cardpulse.session import fresh_path
 
@@ -95,18 +95,13 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Deduplicate the feed to one latest line per id and store it.
 
-    The deduplicated lines are checkpointed once (into the session's shared
-    checkpoint folder) and then split: datable rows to the month table,
-    undatable ones, with their raw text, to the quarantine table.
+    Datable current rows go to the month table (one wide exchange on ``id``).
+    Ids whose latest line cannot be dated go, as raw lines, to the quarantine
+    table; finding them needs only a narrow latest-arrival aggregate, so the
+    feed is never copied whole a second time.
     """
-    latest = latest_versions(typed_with_raw(feed)).checkpoint(eager=True)
-    write_month_table(latest.where(F.col("ts").isNotNull()), table_path)
-    (
-        latest.where(F.col("ts").isNull())
-        .select(*RAW_COLUMNS)
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
-    )
+    write_month_table(current_transactions(feed), table_path)
+    quarantined_transactions(feed).write.mode("overwrite").parquet(quarantine_path)
 
 
 def month_report(table: DataFrame) -> DataFrame:

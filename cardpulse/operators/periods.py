@@ -68,11 +68,11 @@ class Period:
 def in_period(period: Period):
     """Row predicate for a period on a frame with ``ts``, ``year`` and ``month``."""
     lo, hi = period.month_range()
-    start, end = period.bounds()
+    start, end = (F.lit(b.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for b in period.bounds())
     return (
         month_index(F.col("year"), F.col("month")).between(lo, hi)
-        & (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+        & (F.col("ts") >= start)
+        & (F.col("ts") < end)
     )
 
 

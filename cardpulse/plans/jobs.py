@@ -480,11 +480,11 @@ from cardpulse.streaming import ingest_stream
 from cardpulse.streaming.landing import stage_feed
 from cardpulse.streaming.live_revenue import LiveRevenue
 
-REPLAY_CHUNKS = 4
+REPLAY_CHUNKS = 2
 
 
 def _replay_in_two_runs(spark: SparkSession, data_dir: str, landing: str, run) -> None:
-    """Replay the feed through a stream: half the chunks, a stop, then the rest."""
+    """Replay the feed through a stream: the first arrivals, a stop, then the rest."""
     feed = _ctx(spark, data_dir).raw.feed()
     half = REPLAY_CHUNKS // 2
     stage_feed(feed, landing, REPLAY_CHUNKS, 0, half)

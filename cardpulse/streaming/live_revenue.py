@@ -148,7 +148,8 @@ class LiveRevenue:
         spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(self.watermark)
         if not _table_exists(spark, self.daily):
             return
-        cutoff = F.lit(seen).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.allowed_lateness_days))
+        seen_text = seen.strftime("%Y-%m-%d %H:%M:%S.%f")
+        cutoff = F.lit(seen_text).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.allowed_lateness_days))
         daily = spark.read.schema(DAILY_SCHEMA).parquet(self.daily)
         closed = daily.where((F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz") <= cutoff)
         if _table_exists(spark, self.closed_days):
