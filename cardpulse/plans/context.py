@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.current import current_rows_where, current_transactions
 from cardpulse.operators.lookup import load_mcc_lookup
-from cardpulse.operators.periods import Period, in_period, raw_text_may_fall_in
+from cardpulse.operators.ingest import read_month_table
+from cardpulse.operators.periods import Period, in_period, period_slice, raw_text_may_fall_in
 from cardpulse.schema import PERIOD_COLUMNS
 from cardpulse.sources.raw import RawTables
 
@@ -27,16 +28,28 @@ class JobContext:
     spark: SparkSession
     data_dir: str
     period: Period = field(default=DEFAULT_PERIOD)
+    month_table: str | None = None
 
     @property
     def raw(self) -> RawTables:
         return RawTables(self.spark, self.data_dir)
 
     def current(self) -> DataFrame:
+        """Current rows: from the ingested month table when one is given, else from the feed."""
+        if self.month_table:
+            return read_month_table(self.spark, self.month_table)
         return current_transactions(self.raw.feed())
 
     def slice(self) -> DataFrame:
-        """The period's current rows, deduplicating only the period's lines in full."""
+        """The period's current rows.
+
+        With an ingested month table this is a scan of the period's month
+        folders only. From the raw feed, only the period's lines are
+        deduplicated in full; all other lines contribute just
+        ``(id, received_at)`` to a narrow aggregate.
+        """
+        if self.month_table:
+            return period_slice(self.current(), self.period)
         return current_rows_where(
             self.raw.feed(),
             in_period(self.period) & F.col("ts").isNotNull(),

@@ -81,10 +81,8 @@ class LiveRevenue:
             "id",
             "received_at",
             F.col("_ts").alias("ts"),
-            F.floor(
-                (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("_ts").cast("timestamp")))
-                / F.lit(86_400_000_000)
-            ).cast("int").alias("late_days"),
+            # Whole days of the (positive) zone-free interval between purchase and arrival.
+            F.extract(F.lit("DAY"), F.col("received_at") - F.col("_ts")).cast("int").alias("late_days"),
             "merchant_id",
             "amount",
         )

@@ -47,3 +47,18 @@ def test_no_python_evaluation_in_jobs(spark, sf0001):
 def test_lookup_join_is_broadcast(spark, sf0001):
     plan = _plan(jobs.with_industry_name_job(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_jobs_on_an_ingested_table_match_jobs_on_the_feed(spark, sf0001):
+    from cardpulse.operators import sales as sales_ops
+    from cardpulse.plans.context import JobContext
+
+    base = tempfile.mkdtemp(prefix="stored-")
+    ingest.ingest_transactions(RawTables(spark, sf0001).feed(), f"{base}/t", f"{base}/q")
+    stored = JobContext(spark, sf0001, month_table=f"{base}/t")
+    from_feed = JobContext(spark, sf0001)
+    plan = _plan(stored.slice())
+    assert "PartitionFilters: [" in plan
+    a = sorted(tuple(r) for r in sales_ops.merchant_kpi_table(stored.slice()).collect())
+    b = sorted(tuple(r) for r in sales_ops.merchant_kpi_table(from_feed.slice()).collect())
+    assert a == b
