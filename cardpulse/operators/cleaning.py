@@ -66,9 +66,11 @@ def profile_units(table: DataFrame) -> DataFrame:
 
 def strip_units(table: DataFrame, columns: list[str], key: str | None = None) -> DataFrame:
     """Convert ``columns`` to doubles; unconverted text goes to ``<column>_unparsed``."""
-    converted = {c: strip_unit(F.col(c)) for c in columns}
+    converted = {c: strip_unit(F.col(c).cast("string")) for c in columns}
     unparsed = {
-        f"{c}_unparsed": F.when(F.col(c).isNotNull() & strip_unit(F.col(c)).isNull(), F.col(c).cast("string"))
+        f"{c}_unparsed": F.when(
+            F.col(c).isNotNull() & strip_unit(F.col(c).cast("string")).isNull(), F.col(c).cast("string")
+        )
         for c in columns
     }
     out = table.withColumns(unparsed).withColumns(converted)
@@ -94,7 +96,8 @@ def clean_table(spark: SparkSession, name: str, table: DataFrame, out_path: str)
     profile = profile_units(table).cache()
     verdicts = profile.select("column_name", "verdict").collect()
     converted = [r["column_name"] for r in verdicts if r["verdict"] == "single"]
-    cleaned = strip_units(as_text(table), converted)
+    # Unconverted columns keep their values and types; converted ones become doubles.
+    cleaned = strip_units(table, converted)
     cleaned.write.mode("overwrite").parquet(out_path)
     return CleanedTable(name, profile, converted, out_path)
 

@@ -79,3 +79,29 @@ def test_merge_moves_a_row_between_months(spark):
     assert (stored[1]["year"], stored[1]["month"]) == (2020, 2)
     quarantined = [r["id"] for r in ingest.read_quarantine(spark, f"{base}/q").collect()]
     assert quarantined == [2]
+
+
+def test_kpi_history_refreshes_only_changed_anchors(spark, sf0001):
+    from cardpulse.plans import reports
+
+    feed = RawTables(spark, sf0001).feed()
+    base = tempfile.mkdtemp(prefix="history-")
+    cut = F.lit("2021-03-01 00:00:00").cast("timestamp_ntz")
+    ingest.ingest_transactions(feed.where(F.col("received_at") < cut), f"{base}/t", f"{base}/q")
+    stored = ingest.read_month_table(spark, f"{base}/t")
+    reports.write_kpis_history(reports.industry_kpis_history(stored), f"{base}/h")
+    changes = ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
+    months = reports.changed_months(changes)
+    assert months
+    reports.refresh_kpis_history(ingest.read_month_table(spark, f"{base}/t"), f"{base}/h", months)
+    refreshed = spark.read.parquet(f"{base}/h")
+    full = reports.industry_kpis_history(current_transactions(feed))
+    cols = full.columns
+
+    def rows(df):
+        out = []
+        for r in df.select(*cols).collect():
+            out.append(tuple(round(x, 9) if isinstance(x, float) else x for x in r))
+        return sorted(out, key=str)
+
+    assert rows(refreshed.withColumn("anchor", F.col("anchor").cast("string"))) == rows(full)
