@@ -11,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.operators import approx, cleaning, forecast, ingest, market, persona, quality, sales, segments, slices, wallet
+from cardpulse.operators import cards as cards_ops
 from cardpulse.operators import current as cur
 from cardpulse.operators import lookup as lk
 from cardpulse.operators import periods as per
-from cardpulse.operators import sales
+from cardpulse.plans import reports
 from cardpulse.plans.context import DEFAULT_PERIOD, JobContext
+from cardpulse.plans.dashboard import Selection, dashboard_views
+from cardpulse.session import fresh_path, workspace
+from cardpulse.sources.raw import CARDS, FEED, HOLDERS
+from cardpulse.streaming import ingest_stream
+from cardpulse.streaming.landing import stage_feed
+from cardpulse.streaming.live_revenue import LiveRevenue
 
 
 def _ctx(spark: SparkSession, data_dir: str, anchor: str | None = None, mode: str | None = None) -> JobContext:
@@ -145,10 +153,6 @@ def with_industry_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Slices and directories ---------------------------------------------------
 
-from cardpulse.operators import cards as cards_ops
-from cardpulse.operators import market, persona, slices, wallet
-from cardpulse.plans import reports
-from cardpulse.session import fresh_path
 
 MARKETPLACE_MERCHANT = 61407
 GROCERY_MCC = 5411
@@ -379,8 +383,6 @@ def industry_kpis_history_job(spark: SparkSession, data_dir: str, path: str | No
 
 # Ingest and validation ----------------------------------------------------
 
-from cardpulse.operators import ingest, quality
-from cardpulse.session import workspace
 
 CORRECTION_CUT = "2021-06-01 00:00:00"
 
@@ -433,8 +435,6 @@ def orphan_reference_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Cleaning -----------------------------------------------------------------
 
-from cardpulse.operators import cleaning
-from cardpulse.sources.raw import CARDS, FEED, HOLDERS
 
 EXPORTS = (FEED, HOLDERS, CARDS)
 HOLDER_MONEY = ["per_capita_income", "yearly_income", "total_debt"]
@@ -476,9 +476,6 @@ def csv_to_parquet_job(spark: SparkSession, data_dir: str, path: str | None = No
 
 # Streaming ----------------------------------------------------------------
 
-from cardpulse.streaming import ingest_stream
-from cardpulse.streaming.landing import stage_feed
-from cardpulse.streaming.live_revenue import LiveRevenue
 
 REPLAY_CHUNKS = 2
 
@@ -534,9 +531,6 @@ def stream_daily_industry_revenue_job(spark: SparkSession, data_dir: str) -> Dat
 
 # Whole-history analytics and the dashboard --------------------------------
 
-from cardpulse.operators import approx, forecast, segments
-from cardpulse.plans.dashboard import Selection, dashboard_views
-
 
 def approx_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per merchant and month over all history."""
