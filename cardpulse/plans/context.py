@@ -12,6 +12,7 @@ from cardpulse.operators.lookup import load_mcc_lookup
 from cardpulse.operators.ingest import read_month_table
 from cardpulse.operators.periods import Period, in_period, period_slice, raw_text_may_fall_in
 from cardpulse.schema import PERIOD_COLUMNS
+from cardpulse.session import workspace
 from cardpulse.sources.raw import RawTables
 
 DEFAULT_PERIOD = Period("2020-11", "last_3_months")
@@ -57,6 +58,19 @@ class JobContext:
             columns=PERIOD_COLUMNS,
         )
 
+    def shared_slice(self) -> DataFrame:
+        """The period slice for reports that read it in several branches.
+
+        From the raw feed, the slice is checkpointed once into the shared
+        checkpoint folder (only the period's rows), so each branch reads it
+        instead of deriving it again from the whole feed. A slice of an
+        ingested month table is already a pruned scan and is returned as is.
+        """
+        if self.month_table:
+            return self.slice()
+        workspace(self.spark)
+        return self.slice().checkpoint(eager=True)
+
     def lookup(self) -> DataFrame:
         return load_mcc_lookup(self.raw.lookup_source())
 

@@ -111,7 +111,7 @@ def revenue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_spend_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average buyer spend per industry relative to the period's average buyer."""
-    return sales.consumer_spend_share(_ctx(spark, data_dir).slice())
+    return sales.consumer_spend_share(_ctx(spark, data_dir).shared_slice())
 
 
 def customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def merchant_industry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's share of its industry's revenue."""
     ctx = _ctx(spark, data_dir)
-    tx = ctx.slice()
+    tx = ctx.shared_slice()
     return market.market_share(tx, market.merchant_industry(tx, ctx.lookup()))
 
 
@@ -208,7 +208,7 @@ def market_share_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_transactions_job(spark: SparkSession, data_dir: str, merchant_id: int = CHAIN_MERCHANT) -> DataFrame:
     """Period rows of the industry a merchant belongs to."""
     ctx = _ctx(spark, data_dir)
-    tx = ctx.slice()
+    tx = ctx.shared_slice()
     return market.peer_transactions(tx, market.merchant_industry(tx, ctx.lookup()), merchant_id)
 
 
@@ -258,7 +258,10 @@ def income_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each industry's mean income on its class bar."""
-    profiles = _profiles(spark, data_dir)
+    ctx = _ctx(spark, data_dir)
+    profiles = persona.buyer_profiles(
+        persona.industry_customers(ctx.shared_slice(), ctx.holders()), ctx.period.anchor
+    )
     return persona.income_position(persona.avg_income(profiles), persona.income_distribution(profiles))
 
 
@@ -307,13 +310,13 @@ def card_usage_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_transactions_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
     """Everything the buyers of one industry bought in the period."""
-    return wallet.cohort_transactions(_ctx(spark, data_dir).slice(), mcc)
+    return wallet.cohort_transactions(_ctx(spark, data_dir).shared_slice(), mcc)
 
 
 def wallet_by_industry_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
     """Where one industry's buyers spend, per industry."""
     ctx = _ctx(spark, data_dir)
-    return wallet.wallet_by_industry(ctx.slice(), ctx.lookup(), mcc)
+    return wallet.wallet_by_industry(ctx.shared_slice(), ctx.lookup(), mcc)
 
 
 def wallet_top_and_other_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC) -> DataFrame:
@@ -324,7 +327,7 @@ def wallet_top_and_other_job(spark: SparkSession, data_dir: str, mcc: int = GROC
 def all_industry_wallet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallet of every industry at once."""
     ctx = _ctx(spark, data_dir)
-    return wallet.all_industry_wallet(ctx.slice(), ctx.lookup())
+    return wallet.all_industry_wallet(ctx.shared_slice(), ctx.lookup())
 
 
 # Reports ------------------------------------------------------------------
@@ -333,31 +336,31 @@ def all_industry_wallet_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile row of every merchant of the period."""
     ctx = _ctx(spark, data_dir)
-    return reports.merchant_profile(ctx.slice(), ctx.lookup(), ctx.period)
+    return reports.merchant_profile(ctx.shared_slice(), ctx.lookup(), ctx.period)
 
 
 def industry_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI row of every industry of the period."""
     ctx = _ctx(spark, data_dir)
-    return reports.industry_kpis(ctx.slice(), ctx.period)
+    return reports.industry_kpis(ctx.shared_slice(), ctx.period)
 
 
 def merchant_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI row of every merchant of the period."""
     ctx = _ctx(spark, data_dir)
-    return reports.merchant_kpis(ctx.slice(), ctx.period)
+    return reports.merchant_kpis(ctx.shared_slice(), ctx.period)
 
 
 def industry_persona_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer-persona row of every industry of the period."""
     ctx = _ctx(spark, data_dir)
-    return reports.industry_persona(ctx.slice(), ctx.holders(), ctx.period)
+    return reports.industry_persona(ctx.shared_slice(), ctx.holders(), ctx.period)
 
 
 def merchant_growth_leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fastest-growing merchants of every industry."""
     ctx = _ctx(spark, data_dir)
-    return reports.merchant_growth_leaders(ctx.slice(), ctx.lookup())
+    return reports.merchant_growth_leaders(ctx.shared_slice(), ctx.lookup())
 
 
 def format_report_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC, path: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from cardpulse.functions.parsing import MONEY_SUM, money_sum, month_index, perce
 from cardpulse.operators import market, persona, sales
 from cardpulse.operators.periods import Period
 from cardpulse.operators.sales import is_online
+from cardpulse.session import workspace
 
 
 def _period_columns(period: Period) -> list:
@@ -194,9 +195,13 @@ def industry_kpis_history(current: DataFrame, span: int = 3, anchors: DataFrame
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("online"), F.col("amt"))).alias("so"),
     )
+    # Four branches read the reduced rows: cut the lineage once, in the
+    # shared checkpoint folder, instead of deduplicating the feed per branch.
+    workspace(current.sparkSession)
+    reduced = reduced.checkpoint(eager=True)
     if anchors is None:
         # One row per month with data: bounded by the length of the history.
-        anchors = base.select(F.col("m_idx").alias("anchor_idx")).distinct()
+        anchors = reduced.select(F.col("m_idx").alias("anchor_idx")).distinct()
     offsets = F.array(*[F.lit(k) for k in range(span)])
     spread = (
         reduced.withColumn("_offset", F.explode(offsets))
@@ -259,9 +264,15 @@ def anchors_for_months(spark, months: list[tuple[int, int]], span: int = 3) -> D
 
 
 def write_kpis_history(history: DataFrame, path: str) -> None:
-    """Write one partition per anchor; only the anchors present are replaced."""
+    """Write one partition per anchor; only the anchors present are replaced.
+
+    The history holds one row per anchor and industry (months times codes,
+    small whatever the feed size), so rows are grouped by anchor first to
+    write one file per anchor instead of one per task and anchor.
+    """
     (
-        history.write.mode("overwrite")
+        history.repartition("anchor")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("anchor")
         .parquet(path)
