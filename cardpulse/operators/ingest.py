@@ -81,6 +81,56 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+# Ids per locator partition. Ids rise with time, so a batch of new lines
+# touches few ranges; each range holds up to ~4 million small rows.
+ID_RANGE_BITS = 22
+LOCATOR_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("id_range", T.LongType()),
+    ]
+)
+
+
+def locator_path(table_path: str) -> str:
+    """Folder of the table's id locator; the leading underscore hides it from table reads."""
+    return f"{table_path}/_ids"
+
+
+def id_range(col="id"):
+    return F.shiftright(F.col(col) if isinstance(col, str) else col, ID_RANGE_BITS)
+
+
+def write_locator(rows: DataFrame, path: str) -> None:
+    """Write ``(id, year, month)`` entries partitioned by id range; only ranges present are replaced."""
+    (
+        rows.select("id", "year", "month")
+        .distinct()
+        .withColumn("id_range", id_range())
+        .repartition("id_range")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_range")
+        .parquet(path)
+    )
+
+
+def read_locator(spark: SparkSession, table_path: str) -> DataFrame:
+    """The id locator: every month folder that may hold each id (a superset after failures)."""
+    path = locator_path(table_path)
+    if not _table_exists(spark, path):
+        write_locator(read_month_table(spark, table_path), path)
+    return spark.read.schema(LOCATOR_SCHEMA).parquet(path)
+
+
+def _month_filter(months: list[tuple[int, int]]):
+    """Static partition filter for a list of (year, month)."""
+    idx = sorted({y * 12 + m - 1 for y, m in months})
+    return (F.col("year") * 12 + F.col("month") - 1).isin(idx) if idx else F.lit(False)
+
+
 def _empty_month_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], CURRENT_SCHEMA).write.mode("overwrite").partitionBy("year", "month").parquet(path)
 
@@ -92,15 +142,21 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Deduplicate the feed to one latest line per id and store it.
 
-    Datable current rows go to the month table (one wide exchange on ``id``).
+    Datable current rows go to the month table (one wide exchange on ``id``),
+    and their ``(id, year, month)`` to the table's id locator.
     Ids whose latest line cannot be dated go, as raw lines, to the quarantine
     table; finding them needs only a narrow latest-arrival aggregate, so the
     feed is never copied whole a second time.
     """
     write_month_table(current_transactions(feed), table_path)
+    write_locator(read_month_table(spark_of(feed), table_path), locator_path(table_path))
     quarantined_transactions(feed).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -148,7 +204,14 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     stored = read_month_table(spark, table_path)
     quarantined = read_quarantine(spark, quarantine_path)
 
-    old = stored.join(touched, "id", "left_semi")
+    # Find the months holding old versions through the locator: only the
+    # batch's id ranges of the locator and only those months of the table
+    # are read, never the whole table.
+    ranges = sorted(r[0] for r in touched.select(id_range().alias("r")).distinct().collect())
+    locator = read_locator(spark, table_path)
+    old_locations = locator.where(F.col("id_range").isin(ranges)).join(touched, "id", "left_semi")
+    old_months = [(r["year"], r["month"]) for r in old_locations.select("year", "month").distinct().collect()]
+    old = stored.where(_month_filter(old_months)).join(touched, "id", "left_semi")
     old_raw = typed_with_raw(quarantined.join(touched, "id", "left_semi"))
     candidates = (
         old.withColumns({c: F.lit(None).cast(FEED_SCHEMA[c].dataType) for c in ("date", "amount")})
@@ -193,7 +256,8 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
         .distinct()
     )
     changed_ids = staged_changes.select("id")
-    kept = stored.join(F.broadcast(months), ["year", "month"], "left_semi").join(changed_ids, "id", "left_anti")
+    month_list = [(r["year"], r["month"]) for r in months.collect()]
+    kept = stored.where(_month_filter(month_list)).join(changed_ids, "id", "left_anti")
     moved_in = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi").select(*CURRENT_COLUMNS)
     new_content = kept.unionByName(moved_in)
     new_content.select(*CURRENT_COLUMNS).write.mode("overwrite").partitionBy("year", "month").parquet(
@@ -202,9 +266,21 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     still_quarantined = quarantined.join(touched, "id", "left_anti")
     now_quarantined = winners.where(F.col("ts").isNull()).select(*RAW_COLUMNS)
     still_quarantined.unionByName(now_quarantined).write.mode("overwrite").parquet(f"{stage}/quarantine")
-    month_list = [(r["year"], r["month"]) for r in months.collect()]
+    # The locator only gains entries (old and new locations both stay), so
+    # it never misses a month holding an id, even if this job stops half-way.
+    new_locations = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi")
+    (
+        locator.where(F.col("id_range").isin(ranges))
+        .select("id", "year", "month")
+        .unionByName(new_locations.select("id", "year", "month"))
+        .withColumn("id_range", id_range())
+        .write.mode("overwrite")
+        .parquet(f"{stage}/ids")
+    )
 
-    # Apply: months first (dynamic overwrite), then months left empty, then quarantine.
+    # Apply: locator first, then months (dynamic overwrite), months left
+    # empty, and the quarantine.
+    write_locator(spark.read.schema(LOCATOR_SCHEMA).parquet(f"{stage}/ids"), locator_path(table_path))
     staged_months = read_month_table(spark, f"{stage}/months")
     write_month_table(staged_months, table_path)
     present = {(r["year"], r["month"]) for r in staged_months.select("year", "month").distinct().collect()}

@@ -105,3 +105,16 @@ def test_kpi_history_refreshes_only_changed_anchors(spark, sf0001):
         return sorted(out, key=str)
 
     assert rows(refreshed.withColumn("anchor", F.col("anchor").cast("string"))) == rows(full)
+
+
+def test_locator_covers_every_stored_row(spark, sf0001):
+    feed = RawTables(spark, sf0001).feed()
+    base = tempfile.mkdtemp(prefix="locator-")
+    cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
+    ingest.ingest_transactions(feed.where(F.col("received_at") < cut), f"{base}/t", f"{base}/q")
+    ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
+    stored = ingest.read_month_table(spark, f"{base}/t").select("id", "year", "month")
+    located = ingest.read_locator(spark, f"{base}/t").select("id", "year", "month")
+    assert stored.join(located, ["id", "year", "month"], "left_anti").count() == 0
+    # The locator folder is hidden from table reads.
+    assert "id_range" not in ingest.read_month_table(spark, f"{base}/t").columns
