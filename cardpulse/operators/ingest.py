@@ -120,12 +120,12 @@ def write_locator(rows: DataFrame, path: str) -> None:
 def read_locator(spark: SparkSession, table_path: str) -> DataFrame:
     """The id locator: every month folder that may hold each id (a superset after failures)."""
     path = locator_path(table_path)
-    if not _table_exists(spark, path):
+    if not path_exists(spark, path):
         write_locator(read_month_table(spark, table_path), path)
     return spark.read.schema(LOCATOR_SCHEMA).parquet(path)
 
 
-def _month_filter(months: list[tuple[int, int]]):
+def month_filter(months: list[tuple[int, int]]):
     """Static partition filter for a list of (year, month)."""
     idx = sorted({y * 12 + m - 1 for y, m in months})
     return (F.col("year") * 12 + F.col("month") - 1).isin(idx) if idx else F.lit(False)
@@ -135,7 +135,7 @@ def _empty_month_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], CURRENT_SCHEMA).write.mode("overwrite").partitionBy("year", "month").parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -194,9 +194,9 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     after the merge: ``is_new``, old and new ``ts`` and ``amt``, and whether
     it ``moved`` to another month.
     """
-    if not _table_exists(spark, table_path):
+    if not path_exists(spark, table_path):
         _empty_month_table(spark, table_path)
-    if not _table_exists(spark, quarantine_path):
+    if not path_exists(spark, quarantine_path):
         spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(quarantine_path)
 
     incoming = typed_with_raw(lines)
@@ -211,7 +211,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     locator = read_locator(spark, table_path)
     old_locations = locator.where(F.col("id_range").isin(ranges)).join(touched, "id", "left_semi")
     old_months = [(r["year"], r["month"]) for r in old_locations.select("year", "month").distinct().collect()]
-    old = stored.where(_month_filter(old_months)).join(touched, "id", "left_semi")
+    old = stored.where(month_filter(old_months)).join(touched, "id", "left_semi")
     old_raw = typed_with_raw(quarantined.join(touched, "id", "left_semi"))
     candidates = (
         old.withColumns({c: F.lit(None).cast(FEED_SCHEMA[c].dataType) for c in ("date", "amount")})
@@ -257,7 +257,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     )
     changed_ids = staged_changes.select("id")
     month_list = [(r["year"], r["month"]) for r in months.collect()]
-    kept = stored.where(_month_filter(month_list)).join(changed_ids, "id", "left_anti")
+    kept = stored.where(month_filter(month_list)).join(changed_ids, "id", "left_anti")
     moved_in = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi").select(*CURRENT_COLUMNS)
     new_content = kept.unionByName(moved_in)
     new_content.select(*CURRENT_COLUMNS).write.mode("overwrite").partitionBy("year", "month").parquet(
@@ -292,3 +292,11 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     read_quarantine(spark, f"{stage}/quarantine").write.mode("overwrite").parquet(quarantine_path)
 
     return staged_changes.where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
+
+
+def changed_months(changes: DataFrame) -> list[tuple[int, int]]:
+    """Months holding an old or a new version of an id a merge changed (a short list)."""
+    months = changes.select(F.year("old_ts").alias("y"), F.month("old_ts").alias("m")).unionByName(
+        changes.select(F.year("new_ts").alias("y"), F.month("new_ts").alias("m"))
+    )
+    return sorted((r["y"], r["m"]) for r in months.where(F.col("y").isNotNull()).distinct().collect())

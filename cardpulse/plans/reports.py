@@ -281,14 +281,6 @@ def write_kpis_history(history: DataFrame, path: str) -> None:
 
 
 
-def changed_months(changes: DataFrame) -> list[tuple[int, int]]:
-    """Months holding an old or a new version of an id a merge changed (a short list)."""
-    months = changes.select(F.year("old_ts").alias("y"), F.month("old_ts").alias("m")).unionByName(
-        changes.select(F.year("new_ts").alias("y"), F.month("new_ts").alias("m"))
-    )
-    return sorted((r["y"], r["m"]) for r in months.where(F.col("y").isNotNull()).distinct().collect())
-
-
 def refresh_kpis_history(current: DataFrame, path: str, months: list[tuple[int, int]], span: int = 3) -> None:
     """Recompute and replace only the anchors whose period contains one of ``months``.
 

@@ -21,11 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import MONEY_SUM, money_sum, purchase_time, year_month
-from cardpulse.operators.ingest import _table_exists, merge_lines, read_month_table
+from cardpulse.operators.ingest import changed_months, merge_lines, month_filter, path_exists, read_month_table
 from cardpulse.operators.sales import is_online
 from cardpulse.streaming.landing import read_landing_stream
 
-LATE_SCHEMA = "id bigint, received_at timestamp_ntz, ts timestamp_ntz, late_days int, merchant_id bigint, amount string"
+LATE_COLUMNS = ["id", "received_at", "ts", "late_days", "merchant_id", "amount"]
+LATE_TABLE_SCHEMA = (
+    "id bigint, received_at timestamp_ntz, ts timestamp_ntz, late_days int, merchant_id bigint, "
+    "amount string, arrival_month string"
+)
 MONTHLY_SCHEMA = "merchant_id bigint, year_month string, revenue decimal(28,2), txn_count bigint"
 DAILY_SCHEMA = "day date, mcc int, revenue decimal(28,2), txn_count bigint, online_count bigint, year_month string"
 
@@ -93,28 +97,36 @@ class LiveRevenue:
         counted, late = self.split(batch)
         self._append_late(spark, late)
         changes = merge_lines(spark, counted, self.counted, self.counted_quarantine)
-        months = [
-            r["ym"]
-            for r in changes.select(year_month(F.col("new_ts")).alias("ym"))
-            .unionByName(changes.select(year_month(F.col("old_ts")).alias("ym")))
-            .where(F.col("ym").isNotNull())
-            .distinct()
-            .collect()
-        ]
+        months = changed_months(changes)
         if months:
             self._refresh(spark, months)
         self._advance_watermark(spark, batch)
 
     def _append_late(self, spark: SparkSession, late: DataFrame) -> None:
-        fresh = late.dropDuplicates(["id", "received_at"])
-        if _table_exists(spark, self.late):
-            seen = spark.read.schema(LATE_SCHEMA).parquet(self.late).select("id", "received_at")
+        """Append late lines not seen before.
+
+        The side table is partitioned by arrival month; a repeated line has
+        the same ``received_at``, so only the batch's arrival months are read
+        to drop repeats.
+        """
+        fresh = late.dropDuplicates(["id", "received_at"]).withColumn(
+            "arrival_month", year_month(F.col("received_at"))
+        )
+        if path_exists(spark, self.late):
+            arrivals = [r[0] for r in fresh.select("arrival_month").distinct().collect()]
+            seen = (
+                spark.read.schema(LATE_TABLE_SCHEMA)
+                .parquet(self.late)
+                .where(F.col("arrival_month").isin(arrivals))
+                .select("id", "received_at")
+            )
             fresh = fresh.join(seen, ["id", "received_at"], "left_anti")
-        fresh.write.mode("append").parquet(self.late)
+        fresh.write.mode("append").partitionBy("arrival_month").parquet(self.late)
 
-    def _refresh(self, spark: SparkSession, months: list[str]) -> None:
-        rows = read_month_table(spark, self.counted).withColumn("year_month", year_month(F.col("ts")))
-        touched = rows.where(F.col("year_month").isin(months))
+    def _refresh(self, spark: SparkSession, months: list[tuple[int, int]]) -> None:
+        """Re-aggregate the changed purchase months (a partition-pruned read of the counted lines)."""
+        rows = read_month_table(spark, self.counted).where(month_filter(months))
+        touched = rows.withColumn("year_month", year_month(F.col("ts")))
         monthly = touched.groupBy("merchant_id", "year_month").agg(
             money_sum("amt").alias("revenue"), F.count(F.lit(1)).alias("txn_count")
         )
@@ -138,19 +150,19 @@ class LiveRevenue:
 
     def _advance_watermark(self, spark: SparkSession, batch: DataFrame) -> None:
         latest = batch.agg(F.max("received_at").alias("seen"))
-        if _table_exists(spark, self.watermark):
+        if path_exists(spark, self.watermark):
             latest = latest.unionByName(spark.read.parquet(self.watermark)).agg(F.max("seen").alias("seen"))
         seen = latest.first()["seen"]
         if seen is None:
             return
         spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(self.watermark)
-        if not _table_exists(spark, self.daily):
+        if not path_exists(spark, self.daily):
             return
         seen_text = seen.strftime("%Y-%m-%d %H:%M:%S.%f")
         cutoff = F.lit(seen_text).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.allowed_lateness_days))
         daily = spark.read.schema(DAILY_SCHEMA).parquet(self.daily)
         closed = daily.where((F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz") <= cutoff)
-        if _table_exists(spark, self.closed_days):
+        if path_exists(spark, self.closed_days):
             done = spark.read.parquet(self.closed_days).select("day").distinct()
             closed = closed.join(done, "day", "left_anti")
         closed.drop("year_month").write.mode("append").parquet(self.closed_days)
@@ -181,4 +193,4 @@ class LiveRevenue:
         )
 
     def late_result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(LATE_SCHEMA).parquet(self.late)
+        return spark.read.schema(LATE_TABLE_SCHEMA).parquet(self.late).select(*LATE_COLUMNS)

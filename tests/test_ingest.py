@@ -91,7 +91,7 @@ def test_kpi_history_refreshes_only_changed_anchors(spark, sf0001):
     stored = ingest.read_month_table(spark, f"{base}/t")
     reports.write_kpis_history(reports.industry_kpis_history(stored), f"{base}/h")
     changes = ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
-    months = reports.changed_months(changes)
+    months = ingest.changed_months(changes)
     assert months
     reports.refresh_kpis_history(ingest.read_month_table(spark, f"{base}/t"), f"{base}/h", months)
     refreshed = spark.read.parquet(f"{base}/h")
