@@ -77,8 +77,28 @@ def read_month_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+QUARANTINE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("id_range", T.LongType())])
+
+
+def read_quarantine(spark: SparkSession, path: str, ranges: list[int] | None = None) -> DataFrame:
+    """Quarantined raw lines, optionally only those of some id ranges (a pruned read)."""
+    table = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    if ranges is not None:
+        table = table.where(F.col("id_range").isin(ranges))
+    return table.select(*RAW_COLUMNS)
+
+
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write quarantined lines by id range; only the ranges present are replaced, at commit."""
+    (
+        lines.select(*RAW_COLUMNS)
+        .withColumn("id_range", id_range())
+        .repartition("id_range")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_range")
+        .parquet(path)
+    )
 
 
 # Ids per locator partition. Ids rise with time, so a batch of new lines
@@ -157,7 +177,7 @@ def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str)
     """
     write_month_table(current_transactions(feed), table_path)
     write_locator(read_month_table(spark_of(feed), table_path), locator_path(table_path))
-    quarantined_transactions(feed).write.mode("overwrite").parquet(quarantine_path)
+    write_quarantine(quarantined_transactions(feed), quarantine_path)
 
 
 def month_report(table: DataFrame) -> DataFrame:
@@ -197,17 +217,17 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     if not path_exists(spark, table_path):
         _empty_month_table(spark, table_path)
     if not path_exists(spark, quarantine_path):
-        spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(quarantine_path)
+        write_quarantine(spark.createDataFrame([], FEED_SCHEMA), quarantine_path)
 
     incoming = typed_with_raw(lines)
     touched = incoming.select("id").distinct()
     stored = read_month_table(spark, table_path)
-    quarantined = read_quarantine(spark, quarantine_path)
 
     # Find the months holding old versions through the locator: only the
     # batch's id ranges of the locator and only those months of the table
     # are read, never the whole table.
     ranges = sorted(r[0] for r in touched.select(id_range().alias("r")).distinct().collect())
+    quarantined = read_quarantine(spark, quarantine_path, ranges)
     locator = read_locator(spark, table_path)
     old_locations = locator.where(F.col("id_range").isin(ranges)).join(touched, "id", "left_semi")
     old_months = [(r["year"], r["month"]) for r in old_locations.select("year", "month").distinct().collect()]
@@ -265,7 +285,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     )
     still_quarantined = quarantined.join(touched, "id", "left_anti")
     now_quarantined = winners.where(F.col("ts").isNull()).select(*RAW_COLUMNS)
-    still_quarantined.unionByName(now_quarantined).write.mode("overwrite").parquet(f"{stage}/quarantine")
+    write_quarantine(still_quarantined.unionByName(now_quarantined), f"{stage}/quarantine")
     # The locator only gains entries (old and new locations both stay), so
     # it never misses a month holding an id, even if this job stops half-way.
     new_locations = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi")
@@ -289,7 +309,15 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
             spark.createDataFrame([], CURRENT_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
                 f"{table_path}/year={year}/month={month}"
             )
-    read_quarantine(spark, f"{stage}/quarantine").write.mode("overwrite").parquet(quarantine_path)
+    staged_quarantine = read_quarantine(spark, f"{stage}/quarantine")
+    write_quarantine(staged_quarantine, quarantine_path)
+    kept_ranges = {r[0] for r in staged_quarantine.select(id_range().alias("r")).distinct().collect()}
+    for rng in ranges:
+        if rng not in kept_ranges and path_exists(spark, f"{quarantine_path}/id_range={rng}"):
+            # Every quarantined id of this range was resolved: leave the range empty.
+            spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(
+                f"{quarantine_path}/id_range={rng}"
+            )
 
     return staged_changes.where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
 
