@@ -145,6 +145,13 @@ def read_locator(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LOCATOR_SCHEMA).parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def month_filter(months: list[tuple[int, int]]):
     """Static partition filter for a list of (year, month)."""
     idx = sorted({y * 12 + m - 1 for y, m in months})
@@ -319,6 +326,10 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
                 f"{quarantine_path}/id_range={rng}"
             )
 
+    # The staged copies were made by this merge and are applied now; the
+    # change report stays, as the returned frame reads it.
+    for part in ("months", "ids", "quarantine"):
+        remove_own_folder(spark, f"{stage}/{part}")
     return staged_changes.where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
 
 
