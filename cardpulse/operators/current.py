@@ -56,14 +56,15 @@ def typed_lines(feed: DataFrame) -> DataFrame:
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Keep each id's line with the latest ``received_at`` (copies count once).
 
-    Works on raw or typed lines; the output keeps the input's columns.
+    An aggregate on ``id`` whose partial step runs before the shuffle, so even
+    a group of copies holding a large share of the feed is collapsed inside
+    each map task and never reaches one reducer whole. Works on raw or typed
+    lines; the output keeps the input's columns, and callers should project
+    to the columns they need first (the struct is opaque to column pruning).
     """
-    newest_first = Window.partitionBy("id").orderBy(F.col("received_at").desc())
-    return (
-        lines.withColumn("_version", F.row_number().over(newest_first))
-        .where(F.col("_version") == 1)
-        .drop("_version")
-    )
+    others = [c for c in lines.columns if c != "id"]
+    latest = lines.groupBy("id").agg(F.max_by(F.struct(*others), F.col("received_at")).alias("_v"))
+    return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in others]).select(*lines.columns)
 
 
 def latest_typed_rows(feed: DataFrame) -> DataFrame:
@@ -71,9 +72,16 @@ def latest_typed_rows(feed: DataFrame) -> DataFrame:
     return latest_versions(typed_lines(feed))
 
 
-def current_transactions(feed: DataFrame) -> DataFrame:
-    """The current rows C: latest version per id with a parsable purchase time."""
-    return latest_typed_rows(feed).where(F.col("ts").isNotNull())
+def current_transactions(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current rows C: latest version per id with a parsable purchase time.
+
+    ``columns`` limits the output (and what is read and shuffled); the
+    latest version of an id does not depend on the other columns.
+    """
+    keep = list(columns) if columns else list(CURRENT_COLUMNS)
+    needed = list(dict.fromkeys(["id", "received_at", "ts", *keep]))
+    latest = latest_versions(typed_lines(feed).select(*needed))
+    return latest.where(F.col("ts").isNotNull()).select(*keep)
 
 
 def quarantined_transactions(feed: DataFrame) -> DataFrame:
@@ -83,9 +91,10 @@ def quarantined_transactions(feed: DataFrame) -> DataFrame:
     narrow aggregate as in ``current_rows_where``.
     """
     latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
-    undatable = feed.where(purchase_time(F.col("date")).isNull())
+    # Copies collapse map-side before any exchange.
+    undatable = feed.where(purchase_time(F.col("date")).isNull()).distinct()
     joined = undatable.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
-    return joined.select(*feed.columns).distinct()
+    return joined.select(*feed.columns)
 
 
 def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list[str] | None = None) -> DataFrame:
@@ -104,8 +113,9 @@ def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list
     """
     latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
     raw = feed if prefilter is None else feed.where(prefilter)
-    candidates = typed_lines(raw).where(condition)
+    keep = list(columns or CURRENT_COLUMNS)
+    # Copies of a line are identical in every column: a hash distinct, with
+    # its map-side partial step, keeps one before anything is joined.
+    candidates = typed_lines(raw).where(condition).select(*dict.fromkeys([*keep, "received_at"])).distinct()
     joined = candidates.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
-    kept = joined.select(*(columns or CURRENT_COLUMNS))
-    # Copies of a line are identical in every column: a hash distinct keeps one.
-    return kept.distinct()
+    return joined.select(*keep)

@@ -35,11 +35,12 @@ class JobContext:
     def raw(self) -> RawTables:
         return RawTables(self.spark, self.data_dir)
 
-    def current(self) -> DataFrame:
-        """Current rows: from the ingested month table when one is given, else from the feed."""
+    def current(self, columns: list[str] | None = None) -> DataFrame:
+        """Current rows (only ``columns`` when given): from the ingested month table, else the feed."""
         if self.month_table:
-            return read_month_table(self.spark, self.month_table)
-        return current_transactions(self.raw.feed())
+            table = read_month_table(self.spark, self.month_table)
+            return table.select(*columns) if columns else table
+        return current_transactions(self.raw.feed(), columns)
 
     def slice(self) -> DataFrame:
         """The period's current rows.

@@ -43,7 +43,7 @@ def with_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def available_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months holding current transactions, with their row counts."""
-    return per.available_periods(_ctx(spark, data_dir).current())
+    return per.available_periods(_ctx(spark, data_dir).current(["year", "month"]))
 
 
 def period_slice_job(spark: SparkSession, data_dir: str, anchor: str = "2020-11", mode: str = "last_3_months") -> DataFrame:
@@ -142,7 +142,7 @@ def top_states_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup codes with their transaction counts, plus unlisted codes that sell."""
     ctx = _ctx(spark, data_dir)
-    return lk.industry_directory(ctx.lookup(), ctx.current())
+    return lk.industry_directory(ctx.lookup(), ctx.current(["mcc"]))
 
 
 def with_industry_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def online_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant of the history with row count and first and last purchase."""
-    return slices.merchant_directory(_ctx(spark, data_dir).current())
+    return slices.merchant_directory(_ctx(spark, data_dir).current(["merchant_id", "ts"]))
 
 
 def merchant_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +375,8 @@ def format_report_job(spark: SparkSession, data_dir: str, mcc: int = GROCERY_MCC
 
 def industry_kpis_history_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Industry KPIs for every anchor month, written one partition per anchor."""
-    history = reports.industry_kpis_history(_ctx(spark, data_dir).current())
+    columns = ["mcc", "client_id", "amt", "year", "month", "merchant_city"]
+    history = reports.industry_kpis_history(_ctx(spark, data_dir).current(columns))
     target = path or fresh_path(spark, "kpi-history")
     reports.write_kpis_history(history, target)
     return spark.read.parquet(target).select(
@@ -433,7 +434,7 @@ def holder_export_quality_job(spark: SparkSession, data_dir: str, path: str | No
 def orphan_reference_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references between the feed, the holder export and the card export."""
     ctx = _ctx(spark, data_dir)
-    return quality.orphan_reference_report(ctx.current(), ctx.holders(), ctx.cards())
+    return quality.orphan_reference_report(ctx.current(["client_id", "card_id"]), ctx.holders(), ctx.cards())
 
 
 # Cleaning -----------------------------------------------------------------
@@ -537,23 +538,23 @@ def stream_daily_industry_revenue_job(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per merchant and month over all history."""
-    return approx.approx_distinct_buyers(_ctx(spark, data_dir).current())
+    return approx.approx_distinct_buyers(_ctx(spark, data_dir).current(["merchant_id", "ts", "client_id"]))
 
 
 def approx_ticket_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ticket-size quantiles per industry over all history."""
-    return approx.approx_ticket_quantiles(_ctx(spark, data_dir).current())
+    return approx.approx_ticket_quantiles(_ctx(spark, data_dir).current(["mcc", "amt"]))
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer personas from k-means over each holder's spending mix."""
     ctx = _ctx(spark, data_dir)
-    return segments.customer_segments(ctx.current(), ctx.holders())
+    return segments.customer_segments(ctx.current(["client_id", "mcc", "amt"]), ctx.holders())
 
 
 def industry_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-month revenue forecast per industry from its monthly trend."""
-    return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current())
+    return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current(["mcc", "year", "month", "amt"]))
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:

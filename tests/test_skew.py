@@ -109,3 +109,26 @@ def test_all_industry_wallet_with_a_hot_client(spark, skewed):
                 row = got[(base, mcc)]
                 assert row["buyers"] == len(ratios)
                 assert abs(row["monthly_avg"] - sum(ratios) / len(ratios)) < 1e-6
+
+
+def test_a_huge_group_of_copies_collapses_before_the_shuffle(spark):
+    from cardpulse.operators.current import current_rows_where, current_transactions
+    from cardpulse.operators.periods import Period, in_period, raw_text_may_fall_in
+    from cardpulse.schema import FEED_SCHEMA
+
+    received = dt.datetime(2020, 10, 2, 9, 0)
+
+    def line(id_, amount):
+        return (id_, "2020-10-02 08:00", 7, 8, amount, "Chip Transaction", 9, "Reno", "NV", 89501.0, 5411, None, received)
+
+    # Made-up feed: one line repeated until it is a third of all lines.
+    rows = [line(1, "$10.00")] * 1500 + [line(i, f"${i}.00") for i in range(2, 3002)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA).repartition(8)
+    current = current_transactions(feed, ["id", "amt"])
+    assert current.count() == 3001
+    assert current.where("id = 1").collect()[0]["amt"] == Decimal("10.00")
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
+    period = Period("2020-11", "last_3_months")
+    sliced = current_rows_where(feed, in_period(period), raw_text_may_fall_in(period), ["id", "amt"])
+    assert sliced.count() == 3001 and sliced.where("id = 1").count() == 1
