@@ -152,6 +152,25 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def compact_locator(spark: SparkSession, table_path: str) -> None:
+    """Rebuild the id locator from the table, dropping entries left by moves or stopped merges.
+
+    A maintenance job: it scans the table's ``id``, ``year`` and ``month``
+    columns once, stages the new locator, then replaces the old one.
+    """
+    stage = fresh_path(spark, "locator-stage")
+    write_locator(read_month_table(spark, table_path), stage)
+    (
+        spark.read.schema(LOCATOR_SCHEMA)
+        .parquet(stage)
+        .repartition("id_range")
+        .write.mode("overwrite")
+        .partitionBy("id_range")
+        .parquet(locator_path(table_path))
+    )
+    remove_own_folder(spark, stage)
+
+
 def month_filter(months: list[tuple[int, int]]):
     """Static partition filter for a list of (year, month)."""
     idx = sorted({y * 12 + m - 1 for y, m in months})

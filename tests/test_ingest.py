@@ -118,3 +118,15 @@ def test_locator_covers_every_stored_row(spark, sf0001):
     assert stored.join(located, ["id", "year", "month"], "left_anti").count() == 0
     # The locator folder is hidden from table reads.
     assert "id_range" not in ingest.read_month_table(spark, f"{base}/t").columns
+
+
+def test_compacted_locator_matches_the_table(spark, sf0001):
+    feed = RawTables(spark, sf0001).feed()
+    base = tempfile.mkdtemp(prefix="compact-")
+    cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
+    ingest.ingest_transactions(feed.where(F.col("received_at") < cut), f"{base}/t", f"{base}/q")
+    ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
+    ingest.compact_locator(spark, f"{base}/t")
+    stored = sorted(tuple(r) for r in ingest.read_month_table(spark, f"{base}/t").select("id", "year", "month").collect())
+    located = sorted(tuple(r) for r in ingest.read_locator(spark, f"{base}/t").select("id", "year", "month").collect())
+    assert stored == located
