@@ -59,6 +59,9 @@ def workspace(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if configured:
+        if not sc.getCheckpointDir():
+            # Set after start-up: register it so checkpoint() writes there too.
+            sc.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
