@@ -33,3 +33,8 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(SLOW))
 def test_streams_match_sql(spark, sf0001, name):
     _check(spark, sf0001, name)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW))
+def test_streams_match_sql_on_odd_rows(spark, odd, name):
+    _check(spark, odd, name)
