@@ -38,12 +38,14 @@ def client_industry_spend(tx: DataFrame) -> DataFrame:
 
 
 def _finish(wallet: DataFrame, lookup: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    total = wallet.groupBy(*by).agg(F.sum("monthly_avg").alias("_total")) if by else wallet.agg(
-        F.sum("monthly_avg").alias("_total")
-    )
-    joined = wallet.join(total, list(by)) if by else wallet.crossJoin(F.broadcast(total))
-    out = joined.withColumn("pct", F.try_divide(F.lit(100.0) * F.col("monthly_avg"), F.col("_total")))
-    return with_industry_name(out.drop("_total"), lookup)
+    """Add each row's share of its wallet and the industry description.
+
+    A wallet holds at most one row per category code, so the total is a
+    window over a bounded group; the wallet is computed once.
+    """
+    total = F.sum("monthly_avg").over(Window.partitionBy(*by) if by else Window.partitionBy())
+    out = wallet.withColumn("pct", F.try_divide(F.lit(100.0) * F.col("monthly_avg"), total))
+    return with_industry_name(out, lookup)
 
 
 def wallet_by_industry(tx: DataFrame, lookup: DataFrame, mcc: int) -> DataFrame:
