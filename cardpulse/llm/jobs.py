@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.llm.benchmark_overlap import find_benchmark_passages
+from cardpulse.llm.ngram_model import score_texts
 from cardpulse.llm.repeated_bytes import remove_repeated_bytes
 from cardpulse.llm.repeated_words import remove_repeated_windows
 
@@ -29,3 +31,29 @@ def repeated_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without windows of 20 words that the corpus holds before."""
     found = remove_repeated_windows(_read(spark, data_dir, "documents"), length=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _remainder(of: int) -> F.Column:
+    """The fold of a document: a checksum of its id, so that it never depends on other rows."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of benchmark passages, and which items they come from."""
+    found = find_benchmark_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), length=10)
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def ngram_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a word model of the corpus; one document in seven is held out."""
+    docs = _read(spark, data_dir, "documents").withColumn("trains", _remainder(7) != 2)
+    scored = score_texts(docs)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -26,24 +26,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one task handles at a time; raise it with the executors' memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _LAST_ID = (1 << 63) - 1
 ROWS = "block int, part int, keys binary, data binary"
 _ROWS_ARROW = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("data", pa.binary())])
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """(block, doc_id, text) with about ``block_bytes`` of text in a block, and the number of blocks."""
+def text_blocks(docs: DataFrame, *more: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """(block, doc_id, text, more...) with about ``block_bytes`` of text in a block, and the number of blocks."""
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(total / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ids = F.col("doc_id").cast("long")
-    return docs.select(F.pmod(F.xxhash64(ids), F.lit(count)).cast("int").alias("block"), ids.alias("doc_id"), "text"), count
+    return docs.select(F.pmod(F.xxhash64(ids), F.lit(count)).cast("int").alias("block"), ids.alias("doc_id"), "text", *more), count
 
 
 def in_order(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The block's documents by id, repeated ids by text, and the ids; a NULL id counts as the last."""
-    table = table.select(["doc_id", "text"])
+    table = table.drop_columns("block")
     table = table.take(pc.sort_indices(table, sort_keys=[("doc_id", "ascending"), ("text", "ascending")]))
     return table, table["doc_id"].fill_null(_LAST_ID).to_numpy()
 
@@ -60,6 +60,16 @@ def unpack(data: bytes, width: int = 8) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers place by place, so that the leading zeros of small ones cost nothing when compressed."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def expand(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def table(rows: list[tuple]) -> pa.Table:
     columns = zip(*rows) if rows else [[]] * 4
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, _ROWS_ARROW)], schema=_ROWS_ARROW)
@@ -77,7 +87,7 @@ def question(block: int, parts: int, keys: np.ndarray, values: np.ndarray, width
     """
     cuts = np.searchsorted(owner(keys, parts), np.arange(parts + 1))
     used = np.flatnonzero(np.diff(cuts))
-    rows = [(block, int(p), pack(keys[cuts[p] : cuts[p + 1]], width), values[cuts[p] : cuts[p + 1]].tobytes()) for p in used]
+    rows = [(block, int(p), pack(keys[cuts[p] : cuts[p + 1]], width), squeeze(values[cuts[p] : cuts[p + 1]])) for p in used]
     if state is not None:
         rows.append((block, block % parts, None, state))
     return table(rows)
@@ -87,7 +97,7 @@ def answer(table: pa.Table, dtype: type) -> tuple[bytes | None, np.ndarray]:
     """The state that a block sent along, and one value for each of its keys, in their order."""
     rows = sorted(zip(table["part"].to_pylist(), table["data"].to_pylist()), key=lambda r: r[0])
     state = rows.pop(0)[1] if rows and rows[0][0] < 0 else None
-    return state, np.frombuffer(b"".join(d for _, d in rows), dtype)
+    return state, np.concatenate([np.zeros(0, dtype), *(expand(d, dtype) for _, d in rows)])
 
 
 def ask(blocks: DataFrame, of_block: Callable, answers: DataFrame | None = None, schema: str = ROWS) -> DataFrame:
@@ -106,10 +116,10 @@ def merged(asked: pa.Table, merge: Callable, dtype: type, width: int = 8) -> pa.
     if rows := [r for r in rows if r[2] is not None]:
         keys = [unpack(r[2], width) for r in rows]
         sizes = [len(k) for k in keys]
-        values = np.frombuffer(b"".join(r[3] for r in rows), dtype)
+        values = np.concatenate([expand(r[3], dtype) for r in rows])
         found = merge(np.concatenate(keys), values, np.repeat(np.arange(len(rows)), sizes))
         cuts = np.cumsum([0, *sizes])
-        out += [(r[0], r[1], None, found[a:b].tobytes()) for r, a, b in zip(rows, cuts[:-1], cuts[1:])]
+        out += [(r[0], r[1], None, squeeze(found[a:b])) for r, a, b in zip(rows, cuts[:-1], cuts[1:])]
     return table(out)
 
 

@@ -6,8 +6,11 @@ handles its documents with a few array operations instead of a loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _PIECE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
@@ -77,6 +80,16 @@ def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batch: pa.RecordBatch, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its ``text`` exceeds ``limit`` bytes, so working memory follows neither batch nor row count."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // limit
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (one more at the end)."""
     inside = kind[data]
