@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.benchmark_overlap import find_benchmark_passages
+from cardpulse.llm.hilbert_shards import shard_by_metadata
 from cardpulse.llm.ngram_model import score_texts
 from cardpulse.llm.repeated_bytes import remove_repeated_bytes
 from cardpulse.llm.repeated_words import remove_repeated_windows
+from cardpulse.llm.source_mix import mix_sources
+from cardpulse.llm.url_rules import judge_urls
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +60,42 @@ def ngram_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents").withColumn("trains", _remainder(7) != 2)
     scored = score_texts(docs)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+_WORDS = r"[^\x20\x09-\x0D]+"
+_URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may stay, by lists of allowed and blocked hosts and paths."""
+    listed = F.array(*(F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in _URL_RULES))
+    rules = spark.range(1).select(F.inline(listed))
+    return judge_urls(_read(spark, data_dir, "pages"), rules)
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with source weights 3, 1, 2 of one and a half times all words."""
+    size = F.regexp_count("text", F.lit(_WORDS))
+    mixed = mix_sources(_read(spark, data_dir, "documents").select("doc_id", "text", "source"), size, weights=[3, 1, 2])
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def hilbert_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 24 shards that each cover little metadata."""
+    docs = _read(spark, data_dir, "documents").select(
+        "doc_id",
+        "text",
+        "lang",
+        "source",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return shard_by_metadata(docs, 24, F.col("size")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
