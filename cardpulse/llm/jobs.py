@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm.benchmark_overlap import find_benchmark_passages
 from cardpulse.llm.hilbert_shards import shard_by_metadata
+from cardpulse.llm.isolation_forest import judge_by_rules
 from cardpulse.llm.ngram_model import score_texts
+from cardpulse.llm.quality_model import score_quality
 from cardpulse.llm.repeated_bytes import remove_repeated_bytes
 from cardpulse.llm.repeated_words import remove_repeated_windows
 from cardpulse.llm.source_mix import mix_sources
 from cardpulse.llm.url_rules import judge_urls
 
+#: Score from which a document counts as good.
+QUALITY_THRESHOLD = 0.3
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -99,3 +104,16 @@ def hilbert_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_by_metadata(docs, 24, F.col("size")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def rule_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with what the rules count."""
+    judged = judge_by_rules(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; one in five is held out, and its label never used."""
+    held_out = _remainder(5) == 0
+    scored = score_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))

@@ -49,6 +49,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
             found.append(np.stack([(anchor[new] + at).astype(np.uint64), hashes[anchor[new]], (starts[new] + at).astype(np.uint64), (last + at).astype(np.uint64)]))
     anchor, hashes, first, last = np.concatenate(found, axis=1)
     anchor, first, last = (x.astype(np.int64) for x in (anchor, first, last))
+    hashes = words.mix(hashes)  # the least hashes are all low; parts own even ranges
     if len(anchor):  # join runs that the end of a piece has cut
         new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (first[1:] != last[:-1] + 1)]))
         anchor, hashes, first, last = anchor[new], hashes[new], first[new], last[np.append(new[1:], len(last)) - 1]
