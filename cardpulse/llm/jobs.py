@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.llm.benchmark_overlap import find_benchmark_passages
 from cardpulse.llm.hilbert_shards import shard_by_metadata
 from cardpulse.llm.isolation_forest import judge_by_rules
+from cardpulse.llm.near_duplicates import group_near_duplicates
 from cardpulse.llm.ngram_model import score_texts
 from cardpulse.llm.quality_model import score_quality
 from cardpulse.llm.repeated_bytes import remove_repeated_bytes
@@ -15,6 +16,8 @@ from cardpulse.llm.repeated_words import remove_repeated_windows
 from cardpulse.llm.source_mix import mix_sources
 from cardpulse.llm.url_rules import judge_urls
 
+#: A word is a run of anything but ASCII white space.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Score from which a document counts as good.
 QUALITY_THRESHOLD = 0.3
 
@@ -67,7 +70,6 @@ def ngram_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-_WORDS = r"[^\x20\x09-\x0D]+"
 _URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -86,7 +88,7 @@ def url_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix with source weights 3, 1, 2 of one and a half times all words."""
-    size = F.regexp_count("text", F.lit(_WORDS))
+    size = F.regexp_count("text", F.lit(WORD_PATTERN))
     mixed = mix_sources(_read(spark, data_dir, "documents").select("doc_id", "text", "source"), size, weights=[3, 1, 2])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "shards")
 
@@ -117,3 +119,8 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(5) == 0
     scored = score_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: four fifths of all five-word runs in common."""
+    return group_near_duplicates(_read(spark, data_dir, "documents"), percent=80, length=5)
