@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.session import workspace
+from cardpulse.session import fresh_path
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read again, so that nothing before them runs twice."""
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,14 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each round every node hands its larger neighbours, and then its smaller
     ones, to the smallest it knows. Chains halve, and what is left are stars
     around each component's smallest node. Each round is written to the
-    checkpoint folder, so a lost executor costs one round at most. Links with a
+    shared folder, so a lost executor costs one round at most. Links with a
     NULL or to the node itself are ignored.
     """
-    workspace(links.sparkSession)  # sets a checkpoint folder where none is set
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        edges = edges.checkpoint()
+        edges = stored(edges, "links")
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.llm import lookup, words
-from cardpulse.llm.components import connected_components
-from cardpulse.session import workspace
+from cardpulse.llm.components import connected_components, stored
 
 _GROUPS, _LEAF = 64, 16
 #: Documents in a tile. A larger meeting is cut into tiles, and each pair of tiles is compared in a task of its own.
@@ -109,7 +108,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -
     NULL texts count as empty. Rows with equal ids count as one document for links;
     a row without an id gets no component. An empty table gives an empty result.
     """
-    workspace(docs.sparkSession)  # sets a checkpoint folder where none is set
     blocks, parts = lookup.text_blocks(docs)
 
     def ask_frequency(block: int, table: pa.Table, _: None) -> pa.Table:
@@ -134,7 +132,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -
         return pa.table({"doc_id": table["doc_id"], "n": n, "s1": sums[0].view(np.int64), "s2": sums[1].view(np.int64), "rare": pa.array([s.tolist() for s in shared], pa.list_(pa.int64()))})
 
     frequency = lookup.settle(lookup.ask(blocks, ask_frequency), lambda keys, count, _: lookup.total(keys, count), np.uint32, 6)
-    profiles = lookup.ask(blocks, profile, frequency, "doc_id long, n long, s1 long, s2 long, rare array<long>").checkpoint()
+    profiles = stored(lookup.ask(blocks, profile, frequency, "doc_id long, n long, s1 long, s2 long, rare array<long>"), "profiles")
 
     # equal sets are one; the first document stands for all
     same = profiles.where("n > 0 and doc_id is not null").groupBy("n", "s1", "s2").agg(F.min(F.struct("doc_id", "rare")).alias("first"))
