@@ -15,7 +15,7 @@ _WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Accepted purchase-time layouts, all with zero-padded fields:
 # 'yyyy-MM-dd HH:mm', 'yyyy-MM-dd HH:mm:ss' and 'MM/dd/yyyy HH:mm'.
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:[0-5]\d)?$"
 _US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 # The common money form ``$14.57`` / ``$-77.00``, parsed without the general rules.
@@ -70,7 +70,7 @@ def parse_amount(raw: Column) -> Column:
     ``$14.57`` form takes a one-regex path.
     """
     text = strip_space(raw)
-    plain = F.substring(text, 2, 64).try_cast(MONEY)
+    plain = F.substring(text, F.lit(2), F.length(text)).try_cast(MONEY)
     body = F.regexp_replace(text, r"[\p{L}\s]+$", "")
     negative = body.rlike(r"^(-\$?|\$-)")
     digits = F.translate(F.regexp_replace(body, r"^([-+]\$?|\$[-+]?)", ""), ",", ".")

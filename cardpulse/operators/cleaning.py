@@ -143,6 +143,8 @@ def write_header_csv(table: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -153,7 +155,9 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> Dat
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(csv_path)
     )
     table.write.mode("overwrite").option("compression", "snappy").parquet(parquet_path)

@@ -111,8 +111,11 @@ def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list
     (which must include ``id``) limits the output, so the scan reads only
     what the caller needs.
     """
-    latest_arrival = feed.groupBy("id").agg(F.max("received_at").alias("_latest"))
     raw = feed if prefilter is None else feed.where(prefilter)
+    # All versions of an id share the id, so nothing outside the ids' range matters.
+    bounds = typed_lines(raw).where(condition).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    in_range = F.col("id").between(bounds.select("low").scalar(), bounds.select("high").scalar())
+    latest_arrival = feed.where(in_range).groupBy("id").agg(F.max("received_at").alias("_latest"))
     keep = list(columns or CURRENT_COLUMNS)
     # Copies of a line are identical in every column: a hash distinct, with
     # its map-side partial step, keeps one before anything is joined.

@@ -1,9 +1,9 @@
 """Next-month revenue forecast per industry from its monthly history.
 
-A least-squares trend line is fitted per industry over its most recent
-months with revenue (built-in ``regr_slope``/``regr_intercept`` aggregates,
-so the fit is one distributed aggregation) and evaluated one month after the
-last observed month. Months without rows are treated as absent, as in the
+A least-squares trend line is fitted per industry over all its months with
+revenue (built-in ``regr_slope``/``regr_intercept`` aggregates, so the fit is
+one distributed aggregation) and evaluated for the month after the last one
+that any industry has. Months without rows are treated as absent, as in the
 growth figures; the number of months used is reported.
 """
 
@@ -14,27 +14,24 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import money_sum, month_index
 
-DEFAULT_HISTORY_MONTHS = 12
 
-
-def industry_revenue_forecast(current: DataFrame, history_months: int = DEFAULT_HISTORY_MONTHS) -> DataFrame:
+def industry_revenue_forecast(current: DataFrame) -> DataFrame:
     """``(mcc, last_month, forecast_month, months_used, slope, forecast_revenue)``."""
     monthly = current.groupBy("mcc", month_index(F.col("year"), F.col("month")).alias("m")).agg(
         money_sum("amt").alias("revenue")
     )
-    # Monthly rows per industry are bounded by the length of the history.
-    recent = Window.partitionBy("mcc").orderBy(F.col("m").desc())
-    window = monthly.withColumn("_k", F.row_number().over(recent)).where(F.col("_k") <= history_months)
     y = F.col("revenue").cast("double")
     x = F.col("m").cast("double")
-    fit = window.groupBy("mcc").agg(
+    fit = monthly.groupBy("mcc").agg(
         F.max("m").alias("_last"),
         F.count(F.lit(1)).alias("months_used"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("_intercept"),
         F.avg(y).alias("_mean"),
     )
-    nxt = F.col("_last") + 1
+    # One row per industry, so a window over all of them is small.
+    fit = fit.withColumn("_next", F.max("_last").over(Window.partitionBy()) + 1)
+    nxt = F.col("_next")
     forecast = F.when(
         F.col("slope").isNull(), F.col("_mean")
     ).otherwise(F.col("_intercept") + F.col("slope") * nxt.cast("double"))

@@ -19,15 +19,14 @@ def load_mcc_lookup(source: DataFrame) -> DataFrame:
     key occurs twice in one object the later entry wins. A body that is not a
     JSON object of strings raises an error instead of being skipped.
     """
-    # Repeated keys keep their last value instead of failing the map build.
-    source.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     parsed = source.select(
         F.from_json(
             F.col("body"), "map<string,string>", {"mode": "FAILFAST"}
         ).alias("entries"),
-        F.col("body"),
+        "file_name",
     )
     checked = parsed.select(
+        "file_name",
         F.when(
             F.col("entries").isNull(),
             F.raise_error(F.lit("category-code lookup body is not a JSON object")),
@@ -35,7 +34,9 @@ def load_mcc_lookup(source: DataFrame) -> DataFrame:
         .otherwise(F.col("entries"))
         .alias("entries")
     )
-    return checked.select(F.explode("entries").alias("mcc_code", "description"))
+    entries = checked.select("file_name", F.posexplode("entries").alias("place", "mcc_code", "description"))
+    last = entries.groupBy("file_name", "mcc_code").agg(F.max_by("description", "place").alias("description"))
+    return last.select("mcc_code", "description")
 
 
 def lookup_for_join(lookup: DataFrame) -> DataFrame:

@@ -51,13 +51,14 @@ def test_forecast_matches_least_squares(spark, sf001):
     monthly = defaultdict(dict)
     for r in cur.groupBy("mcc", "year", "month").agg(F.sum("amt").alias("rev")).collect():
         monthly[r["mcc"]][r["year"] * 12 + r["month"] - 1] = float(r["rev"] or 0)
+    following = max(month for series in monthly.values() for month in series) + 1
     for mcc, series in monthly.items():
-        months = sorted(series)[-12:]
+        months = sorted(series)
         y = np.array([series[m] for m in months])
         x = np.array(months, dtype=float)
         if len(months) >= 2:
             slope, intercept = np.polyfit(x, y, 1)
-            expected = intercept + slope * (months[-1] + 1)
+            expected = intercept + slope * following
         else:
             expected = y.mean()
         assert abs(got[mcc]["forecast_revenue"] - expected) <= 0.01 + 1e-6 * abs(expected), mcc
