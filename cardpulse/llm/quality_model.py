@@ -54,10 +54,10 @@ class PositiveUnlabelled:
 def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> DataFrame:
     """The chance that each text is good, judged by its whole wording and layout.
 
-    Learns from ``fit_rows`` texts with quality 1 at most, and as many that serve as
-    unlabelled: any texts that ``labels`` names, their quality unread, so that the
-    share of good texts estimated from ``labels`` holds for them. Both are taken by
-    a hash of their ids. Pass only labels that may be learned from.
+    Learns from ``fit_rows`` labelled texts at most, taken by a hash of their ids.
+    Those with quality 1 are the trusted ones; all of them, their quality unread,
+    serve as unlabelled, so that the share of good texts estimated from ``labels``
+    holds for them. Pass only labels that may be learned from.
 
     Takes ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of ``labels``.
     Returns ``doc_id`` and ``score``, from 0 to 1. A NULL text counts as empty and
@@ -67,11 +67,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) ->
     counted = text_rules.count_texts(docs)
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     prior = known.agg(F.avg("quality")).first()[0]
-    positive = text_rules.sample(counted.join(known.where("quality = 1"), "doc_id", "left_semi"), fit_rows)
-    unlabelled = text_rules.sample(counted.join(known, "doc_id", "left_semi"), fit_rows)
-    model = None
-    if len(positive["doc_id"]) and len(unlabelled["doc_id"]):
-        model = PositiveUnlabelled(text_rules.shares(positive), text_rules.shares(unlabelled), prior)
+    rows = text_rules.sample(counted.join(known, "doc_id"), fit_rows)
+    model, good = None, rows["quality"] == 1
+    if good.any():
+        shares = text_rules.shares(rows)
+        model = PositiveUnlabelled(shares[good], shares, prior)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
