@@ -8,13 +8,15 @@ line cannot be dated live in a separate quarantine table, raw text included.
 Writes go through Spark's ``rebalance`` hint: adaptive execution splits a
 month that is too large for one task and merges small ones, so file sizes stay
 even however skewed the months are. A merge first writes every new state to a
-staging folder and only then replaces the affected months, so a job that stops
-half-way is repaired by running it again: ids are re-deduplicated across all
-months it touches.
+staging folder, notes in the table that it is ready, and only then replaces the
+affected months. The next merge into a table first finishes one that was stopped
+half-way: it replaces the same months from the same staged copy again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,8 +201,11 @@ def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str)
     and their ``(id, year, month)`` to the table's id locator.
     Ids whose latest line cannot be dated go, as raw lines, to the quarantine
     table; finding them needs only a narrow latest-arrival aggregate, so the
-    feed is never copied whole a second time.
+    feed is never copied whole a second time. A merge into an earlier state
+    of the table that was stopped half-way is given up.
     """
+    if path_exists(spark_of(feed), f"{table_path}/_merge"):
+        _note_ready(spark_of(feed), table_path, [])
     write_month_table(current_transactions(feed), table_path)
     write_locator(read_month_table(spark_of(feed), table_path), locator_path(table_path))
     write_quarantine(quarantined_transactions(feed), quarantine_path)
@@ -227,7 +232,60 @@ def _same_row(a: str, b: str):
     return out
 
 
-def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+READY_SCHEMA = "stage string, months array<struct<year: int, month: int>>, ranges array<bigint>"
+
+
+def _note_ready(spark: SparkSession, table_path: str, rows: list[tuple]) -> None:
+    """Note the merge whose staged copy is complete; with no rows, that none is open."""
+    spark.createDataFrame(rows, READY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_merge")
+
+
+def _apply_merge(
+    spark: SparkSession, merge: tuple, table_path: str, quarantine_path: str, after: Callable[[DataFrame], None] | None
+) -> DataFrame:
+    """Replace what a staged merge changes and return its report; doing so twice gives the same tables."""
+    stage, months, ranges = merge
+    write_locator(spark.read.schema(LOCATOR_SCHEMA).parquet(f"{stage}/ids"), locator_path(table_path))
+    staged_months = read_month_table(spark, f"{stage}/months")
+    write_month_table(staged_months, table_path)
+    present = {(r["year"], r["month"]) for r in staged_months.select("year", "month").distinct().collect()}
+    for year, month in months:
+        if (year, month) not in present:
+            spark.createDataFrame([], CURRENT_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
+                f"{table_path}/year={year}/month={month}"
+            )
+    staged_quarantine = read_quarantine(spark, f"{stage}/quarantine")
+    write_quarantine(staged_quarantine, quarantine_path)
+    kept_ranges = {r[0] for r in staged_quarantine.select(id_range().alias("r")).distinct().collect()}
+    for rng in ranges:
+        if rng not in kept_ranges and path_exists(spark, f"{quarantine_path}/id_range={rng}"):
+            # Every quarantined id of this range was resolved: leave the range empty.
+            spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(
+                f"{quarantine_path}/id_range={rng}"
+            )
+    changes = spark.read.parquet(f"{stage}/changes").where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
+    if after:
+        after(changes)
+    _note_ready(spark, table_path, [])
+    return changes
+
+
+def finish_merge(
+    spark: SparkSession, table_path: str, quarantine_path: str, after: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Complete a merge that was stopped after its staged copy was ready; otherwise do nothing."""
+    if path_exists(spark, f"{table_path}/_merge"):
+        for merge in spark.read.schema(READY_SCHEMA).parquet(f"{table_path}/_merge").collect():
+            _apply_merge(spark, tuple(merge), table_path, quarantine_path, after)
+
+
+def merge_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    after: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Upsert raw feed lines into the stored table by id; return the changed ids.
 
     For every id in ``lines`` the version with the latest ``received_at``
@@ -239,7 +297,12 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     The result has one row per id whose stored row changed and that is dated
     after the merge: ``is_new``, old and new ``ts`` and ``amt``, and whether
     it ``moved`` to another month.
+
+    ``after`` gets the same report once the tables are replaced, and counts as
+    part of the merge: if either is stopped, the next merge into the table does
+    both again first. Use it for results that are derived from the table.
     """
+    finish_merge(spark, table_path, quarantine_path, after)
     if not path_exists(spark, table_path):
         _empty_month_table(spark, table_path)
     if not path_exists(spark, quarantine_path):
@@ -324,32 +387,15 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
         .parquet(f"{stage}/ids")
     )
 
-    # Apply: locator first, then months (dynamic overwrite), months left
-    # empty, and the quarantine.
-    write_locator(spark.read.schema(LOCATOR_SCHEMA).parquet(f"{stage}/ids"), locator_path(table_path))
-    staged_months = read_month_table(spark, f"{stage}/months")
-    write_month_table(staged_months, table_path)
-    present = {(r["year"], r["month"]) for r in staged_months.select("year", "month").distinct().collect()}
-    for year, month in month_list:
-        if (year, month) not in present:
-            spark.createDataFrame([], CURRENT_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
-                f"{table_path}/year={year}/month={month}"
-            )
-    staged_quarantine = read_quarantine(spark, f"{stage}/quarantine")
-    write_quarantine(staged_quarantine, quarantine_path)
-    kept_ranges = {r[0] for r in staged_quarantine.select(id_range().alias("r")).distinct().collect()}
-    for rng in ranges:
-        if rng not in kept_ranges and path_exists(spark, f"{quarantine_path}/id_range={rng}"):
-            # Every quarantined id of this range was resolved: leave the range empty.
-            spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(
-                f"{quarantine_path}/id_range={rng}"
-            )
+    merge = (stage, month_list, ranges)
+    _note_ready(spark, table_path, [merge])
+    changes = _apply_merge(spark, merge, table_path, quarantine_path, after)
 
     # The staged copies were made by this merge and are applied now; the
     # change report stays, as the returned frame reads it.
     for part in ("months", "ids", "quarantine"):
         remove_own_folder(spark, f"{stage}/{part}")
-    return staged_changes.where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
+    return changes
 
 
 def changed_months(changes: DataFrame) -> list[tuple[int, int]]:

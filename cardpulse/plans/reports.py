@@ -14,6 +14,7 @@ from cardpulse.functions.classes import INCOME_CLASSES, score_band
 from cardpulse.functions.formatting import count_text, german_number, money_text
 from cardpulse.functions.parsing import MONEY_SUM, money_sum, month_index, percent, ratio, trunc2
 from cardpulse.operators import market, persona, sales
+from cardpulse.operators.ingest import path_exists
 from cardpulse.operators.periods import Period
 from cardpulse.operators.sales import is_online
 from cardpulse.session import workspace
@@ -279,18 +280,23 @@ def write_kpis_history(history: DataFrame, path: str) -> None:
     )
 
 
-
-
 def refresh_kpis_history(current: DataFrame, path: str, months: list[tuple[int, int]], span: int = 3) -> None:
     """Recompute and replace only the anchors whose period contains one of ``months``.
 
-    Anchors are limited to months that hold rows, as in a full backfill; an
-    anchor whose period lost all its rows is replaced by nothing and keeps
-    its earlier partition, so callers that delete data should rebuild.
+    Only the months of those periods are read. As in a full backfill, a month
+    without rows is no anchor: if it was one before, its part becomes empty.
     """
     if not months:
         return
     spark = current.sparkSession
+    changed = {y * 12 + m - 1 for y, m in months}
+    needed = sorted({i + k for i in changed for k in range(1 - span, span)})
+    current = current.where(month_index(F.col("year"), F.col("month")).isin(needed))
     present = current.select(month_index(F.col("year"), F.col("month")).alias("anchor_idx")).distinct()
-    wanted = anchors_for_months(spark, months, span).join(present, "anchor_idx", "left_semi")
-    write_kpis_history(industry_kpis_history(current, span, anchors=wanted), path)
+    anchors = anchors_for_months(spark, months, span)
+    history = industry_kpis_history(current, span, anchors=anchors.join(present, "anchor_idx", "left_semi"))
+    write_kpis_history(history, path)
+    for row in anchors.join(present, "anchor_idx", "left_anti").collect():
+        part = f"{path}/anchor={row[0] // 12:04d}-{row[0] % 12 + 1:02d}"
+        if path_exists(spark, part):
+            spark.createDataFrame([], history.drop("anchor").schema).write.mode("overwrite").parquet(part)

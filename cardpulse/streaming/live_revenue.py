@@ -96,11 +96,13 @@ class LiveRevenue:
         spark = batch.sparkSession
         counted, late = self.split(batch)
         self._append_late(spark, late)
-        changes = merge_lines(spark, counted, self.counted, self.counted_quarantine)
+        merge_lines(spark, counted, self.counted, self.counted_quarantine, after=self._refresh_changed)
+        self._advance_watermark(spark, batch)
+
+    def _refresh_changed(self, changes: DataFrame) -> None:
         months = changed_months(changes)
         if months:
-            self._refresh(spark, months)
-        self._advance_watermark(spark, batch)
+            self._refresh(changes.sparkSession, months)
 
     def _append_late(self, spark: SparkSession, late: DataFrame) -> None:
         """Append late lines not seen before.
@@ -149,15 +151,21 @@ class LiveRevenue:
         )
 
     def _advance_watermark(self, spark: SparkSession, batch: DataFrame) -> None:
-        latest = batch.agg(F.max("received_at").alias("seen"))
-        if path_exists(spark, self.watermark):
-            latest = latest.unionByName(spark.read.parquet(self.watermark)).agg(F.max("seen").alias("seen"))
-        seen = latest.first()["seen"]
+        seen = batch.agg(F.max("received_at")).first()[0]
         if seen is None:
             return
-        spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(self.watermark)
-        if not path_exists(spark, self.daily):
+        # Appended, not replaced: a stop while writing never loses the watermark.
+        spark.createDataFrame([(seen,)], "seen timestamp_ntz").coalesce(1).write.mode("append").parquet(self.watermark)
+
+    def close_days(self, spark: SparkSession) -> None:
+        """Append the days that no counted line can reach any more.
+
+        Call it when all landed files are processed: files of one delivery
+        overlap in time, so the latest arrival of one says nothing about the rest.
+        """
+        if not path_exists(spark, self.watermark) or not path_exists(spark, self.daily):
             return
+        seen = spark.read.parquet(self.watermark).agg(F.max("seen")).first()[0]
         seen_text = seen.strftime("%Y-%m-%d %H:%M:%S.%f")
         cutoff = F.lit(seen_text).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.allowed_lateness_days))
         daily = spark.read.schema(DAILY_SCHEMA).parquet(self.daily)
@@ -179,6 +187,7 @@ class LiveRevenue:
             .start()
         )
         query.awaitTermination()
+        self.close_days(spark)
 
     # -- results -----------------------------------------------------------------
 
