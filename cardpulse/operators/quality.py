@@ -8,50 +8,36 @@ from pyspark.sql import functions as F
 from cardpulse.functions.classes import income_class
 from cardpulse.functions.parsing import parse_amount, purchase_time, year_month
 from cardpulse.operators.persona import parse_income
-from cardpulse.schema import FEED_SCHEMA
-
-FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per purchase month of each line (NULL for undatable lines): repeats,
     corrections, late arrival and unparsable amounts.
 
-    Identical lines are first collapsed to one row with a multiplicity, which
-    keeps every later count exact. An id is versioned in a month when it has
-    two or more different lines in that month.
+    Copies of a line are first collapsed to one row with a multiplicity, which
+    keeps every later count exact. Lines are then counted by month and id, and
+    by month, so the feed is read once. An id is versioned in a month when it
+    has two or more different lines in that month.
     """
     ts = purchase_time(F.col("date"))
-    distinct_lines = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
-    typed = distinct_lines.withColumns(
-        {"ts": ts, "amt": parse_amount(F.col("amount"))}
-    ).withColumn("year_month", year_month(F.col("ts")))
+    # Lines equal in id and received_at are copies, so the other columns need not be compared.
+    lines = feed.groupBy("id", "received_at", "date", "amount").agg(F.count(F.lit(1)).alias("k"))
+    typed = lines.withColumns({"ts": ts, "amt": parse_amount(F.col("amount"))})
     late = F.col("received_at") > F.col("ts") + F.expr("INTERVAL 24 HOURS")
-    per_month = typed.groupBy("year_month").agg(
+
+    def lines_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("k")).otherwise(0))
+
+    per_id = typed.groupBy(year_month(F.col("ts")).alias("year_month"), "id").agg(
         F.sum("k").alias("lines"),
         F.sum(F.col("k") - 1).alias("repeat_lines"),
-        F.sum(F.when(late, F.col("k")).otherwise(0)).alias("late_lines"),
-        F.sum(F.when(F.col("amount").isNotNull() & F.col("amt").isNull(), F.col("k")).otherwise(0)).alias("bad_amount"),
-        F.sum(F.when(F.col("amount").isNull(), F.col("k")).otherwise(0)).alias("null_amount"),
-    )
-    versioned = (
-        typed.groupBy("year_month", "id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") >= 2)
-        .groupBy("year_month")
-        .agg(F.count(F.lit(1)).alias("versioned_ids"))
-        .withColumnRenamed("year_month", "_ym")
-    )
-    joined = per_month.join(versioned, per_month["year_month"].eqNullSafe(versioned["_ym"]), "left")
-    return joined.select(
-        "year_month",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.col("repeat_lines").cast("bigint").alias("repeat_lines"),
-        F.coalesce(F.col("versioned_ids"), F.lit(0)).cast("bigint").alias("versioned_ids"),
-        F.col("late_lines").cast("bigint").alias("late_lines"),
-        F.col("bad_amount").cast("bigint").alias("bad_amount"),
-        F.col("null_amount").cast("bigint").alias("null_amount"),
+        (F.count(F.lit(1)) >= 2).cast("bigint").alias("versioned_ids"),
+        lines_where(late).alias("late_lines"),
+        lines_where(F.col("amount").isNotNull() & F.col("amt").isNull()).alias("bad_amount"),
+        lines_where(F.col("amount").isNull()).alias("null_amount"),
     )
+    counts = [c for c in per_id.columns if c not in ("year_month", "id")]
+    return per_id.groupBy("year_month").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
 def holder_checks(holders: DataFrame) -> dict[str, F.Column]:
