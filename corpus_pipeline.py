@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.benchmark_overlap import find_benchmark_passages
+from cardpulse.llm.components import stored
 from cardpulse.llm.hilbert_shards import shard_by_metadata
 from cardpulse.llm.jobs import QUALITY_THRESHOLD, WORD_PATTERN
 from cardpulse.llm.near_duplicates import group_near_duplicates
@@ -20,30 +21,61 @@ from cardpulse.session import fresh_path
 
 SHARDS = 24
 SOURCE_WEIGHTS = [3, 1, 2]
+_ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a filled number that no other row has, since ids may be missing or repeated.
+
+    They are written once, so that each row keeps its number. Later stages find it in place.
+    """
+    if _ROW in docs.columns:
+        return docs
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(docs: DataFrame) -> DataFrame:
+    """The texts, with the row's number as their id."""
+    return docs.select(F.col(_ROW).alias("doc_id"), "text")
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``, with all their columns."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The rows whose number is a ``doc_id`` of ``kept``, with all their columns."""
+    return docs.join(kept.select(F.col("doc_id").alias(_ROW)), _ROW, "left_semi").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    scored = score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _only(docs, scored.where(F.col("score") >= QUALITY_THRESHOLD))
+    """Each text is judged by itself; a label counts for all texts with its id."""
+    docs = _numbered(docs)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    labels = docs.select("doc_id", _ROW).join(labels, "doc_id").select(F.col(_ROW).alias("doc_id"), "quality")
+    return _only(docs, score_quality(_by_number(docs), labels).where(F.col("score") >= QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group the document with the smallest id stays."""
-    return _only(docs, group_near_duplicates(docs).where("component_id = doc_id"))
+    """Of each group one row stays, that with the smallest id; rows without an id come last.
+
+    Texts without words are in no group. Of those, only repeated rows are dropped.
+    """
+    docs = _numbered(docs)
+    groups = group_near_duplicates(_by_number(docs)).withColumnRenamed("doc_id", _ROW)
+    wordless = F.when(~F.col("text").rlike(WORD_PATTERN), F.col("text")).alias("wordless")
+    rows = docs.select(_ROW, F.col("doc_id").alias("own_id"), wordless).join(groups, _ROW)
+    alone = F.col("n_shingles") == 0
+    group = (F.when(~alone, F.col("component_id")).alias("group"), F.when(alone, F.col("own_id")).alias("alone"), "wordless")
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", F.col(_ROW).alias("doc_id"))).alias("first")
+    return _only(docs, rows.groupBy(*group).agg(first).select("first.doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    docs = _numbered(docs)
+    found = find_benchmark_passages(_by_number(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return _only(docs, found.where(F.size("hits") == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A document comes as often as the mix takes it; one that is taken in part stays whole."""
+    docs = docs.drop(_ROW)
     mixed = mix_sources(docs, F.regexp_count("text", F.lit(WORD_PATTERN)), SOURCE_WEIGHTS)
     return mixed.select(*docs.columns, F.explode("shards").alias("copy")).drop("copy")
 
