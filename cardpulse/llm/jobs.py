@@ -115,9 +115,9 @@ def rule_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality score of every document; one in five is held out, and its label never used."""
+    """The quality score of every document; one in five is held out, and nothing is learned from it."""
     held_out = _remainder(5) == 0
-    scored = score_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"), held_out=held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 

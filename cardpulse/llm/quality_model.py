@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.llm import text_rules
@@ -51,32 +51,58 @@ class PositiveUnlabelled:
         return _sigmoid(self._inputs(rows) @ self.weights)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> DataFrame:
+def share_of_good(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from the scores of both.
+
+    Above any score lie at least as many unlabelled texts as the good ones among
+    them, whose part up there is that of the trusted. The score that leaves the
+    fewest others gives the closest bound.
+    """
+    parts = np.linspace(0.5, 0.99, 50)
+    above = 1 - np.searchsorted(np.sort(unlabelled), np.quantile(trusted, 1 - parts)) / len(unlabelled)
+    return float(np.clip((above / parts).min(), 0.01, 1))
+
+
+def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray) -> PositiveUnlabelled:
+    """A first model, for an even share of good texts, ranks the texts; the second is fitted to the share that follows."""
+    ranks = PositiveUnlabelled(trusted, unlabelled, 0.5)
+    return PositiveUnlabelled(trusted, unlabelled, share_of_good(ranks.scores(trusted), ranks.scores(unlabelled)))
+
+
+def _sample(docs: DataFrame, ids: DataFrame, many: int) -> np.ndarray:
+    """The numbers of ``many`` texts at most whose id is in ``ids``; no others are counted."""
+    few = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(many)
+    return text_rules.shares(text_rules.sample(text_rules.count_texts(docs.join(F.broadcast(few), "doc_id", "left_semi")), many))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, held_out: Column | None = None) -> DataFrame:
     """The chance that each text is good, judged by its whole wording and layout.
 
-    Learns from ``fit_rows`` labelled texts at most, taken by a hash of their ids.
-    Those with quality 1 are the trusted ones; all of them, their quality unread,
-    serve as unlabelled, so that the share of good texts estimated from ``labels``
-    holds for them. Pass only labels that may be learned from.
+    Learns from two samples of ``fit_rows`` texts at most, taken by a hash of their
+    ids: the trusted ones, with quality 1 in ``labels``, and unlabelled ones from all
+    of ``docs``. The share of good texts is estimated from both, so ``labels`` may
+    name good texts only. Texts for which ``held_out`` is true are in neither sample.
 
     Takes ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of ``labels``.
     Returns ``doc_id`` and ``score``, from 0 to 1. A NULL text counts as empty and
-    gets a score too. Repeated rows score alike; without positives or texts to
-    learn from every score is the estimated share of good texts, or 0.5.
+    gets a score too. Repeated rows score alike; without trusted texts every score
+    is the mean quality in ``labels``, or 0.5.
     """
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     counted = text_rules.count_texts(docs)
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    prior = known.agg(F.avg("quality")).first()[0]
-    rows = text_rules.sample(counted.join(known, "doc_id"), fit_rows)
-    model, good = None, rows["quality"] == 1
-    if good.any():
-        shares = text_rules.shares(rows)
-        model = PositiveUnlabelled(shares[good], shares, prior)
+    ids = (docs if held_out is None else docs.where(~held_out)).select("doc_id")
+    good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
+    trusted, model, flat = _sample(docs, ids.join(good, "doc_id", "left_semi"), fit_rows), None, 0.5
+    if len(trusted):
+        model = fit_quality(trusted, _sample(docs, ids, fit_rows))
+    else:
+        mean = labels.agg(F.avg(F.col("quality").cast("int"))).first()[0]
+        flat = 0.5 if mean is None else mean
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = text_rules.shares({c: batch[c].to_numpy() for c in text_rules.COUNTS})
-            found = model.scores(shares) if model else np.full(len(shares), 0.5 if prior is None else prior)
+            found = model.scores(shares) if model else np.full(len(shares), flat)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(found)})
 
     return counted.mapInArrow(score, "doc_id long, score double")
