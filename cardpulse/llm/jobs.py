@@ -15,6 +15,8 @@ from cardpulse.llm.repeated_bytes import remove_repeated_bytes
 from cardpulse.llm.repeated_words import remove_repeated_windows
 from cardpulse.llm.source_mix import mix_sources
 from cardpulse.llm.url_rules import judge_urls
+from cardpulse.llm.web_archives import read_archives, write_archives
+from cardpulse.session import fresh_path
 
 #: A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -124,3 +126,17 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: four fifths of all five-word runs in common."""
     return group_near_duplicates(_read(spark, data_dir, "documents"), percent=80, length=5)
+
+
+def web_archives_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store all pages as web archives, each payload once, and list what the archives hold. A damaged record ends the job."""
+    archives = write_archives(_read(spark, data_dir, "pages"), folder or fresh_path(spark, "web-archives"))
+    found = read_archives(archives, payloads=False)
+    number = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return found.select(
+        F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(": ", "archive", "problem"))).otherwise(number("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
