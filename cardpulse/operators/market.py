@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import money_sum, month_index, percent
 from cardpulse.operators.lookup import with_industry_name
+from cardpulse.schema import MONEY_SUM
 
 
-def merchant_industry(tx: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One industry per merchant active in the slice, with its description.
+def main_industry(tx: DataFrame) -> DataFrame:
+    """One industry per merchant active in the slice.
 
     Among the merchant's rows in the latest month in which it has rows, the
     row with the earliest ``ts`` decides; ties on ``ts`` go to the smaller
@@ -21,8 +22,12 @@ def merchant_industry(tx: DataFrame, lookup: DataFrame) -> DataFrame:
         "merchant_id", "mcc", month_index(F.year("ts"), F.month("ts")).alias("_month")
     ).agg(F.min("ts").alias("_first_ts"))
     order = F.struct(-F.col("_month"), F.col("_first_ts"), F.col("mcc"))
-    chosen = per_month.groupBy("merchant_id").agg(F.min_by("mcc", order).alias("mcc"))
-    return with_industry_name(chosen, lookup).select("merchant_id", "mcc", "description")
+    return per_month.groupBy("merchant_id").agg(F.min_by("mcc", order).alias("mcc"))
+
+
+def merchant_industry(tx: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``main_industry`` with the industry's description."""
+    return with_industry_name(main_industry(tx), lookup).select("merchant_id", "mcc", "description")
 
 
 def market_share(tx: DataFrame, industries: DataFrame) -> DataFrame:
@@ -82,3 +87,33 @@ def peer_transactions(tx: DataFrame, industries: DataFrame, merchant_id: int) ->
     """
     code = industries.where(F.col("merchant_id") == F.lit(merchant_id)).select("mcc")
     return tx.join(F.broadcast(code), "mcc", "left_semi").select(*tx.columns)
+
+
+def market_share_shift(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Each merchant's market share in two periods, and the buyers it kept, won and lost between them.
+
+    The industry is picked anew for each period. In a period without rows of the
+    merchant its industry and share are NULL and its revenue is 0. Exchanging the
+    periods exchanges each column with its ``prev_`` column, and new with lost buyers.
+    """
+    shares = [market_share(tx, main_industry(tx)).select("merchant_id", "mcc", "revenue", "share_pct") for tx in (now, before)]
+    prev = shares[1].withColumnsRenamed({c: f"prev_{c}" for c in ("mcc", "revenue", "share_pct")})
+    visits = now.select("merchant_id", "client_id", F.lit(1).alias("now"), F.lit(0).alias("before")).unionByName(
+        before.select("merchant_id", "client_id", F.lit(0).alias("now"), F.lit(1).alias("before"))
+    )
+    buyers = visits.where("client_id IS NOT NULL").groupBy("merchant_id", "client_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    moves = buyers.groupBy("merchant_id").agg(
+        F.sum(F.col("now") * F.col("before")).alias("kept_buyers"),
+        F.sum(F.col("now") * (1 - F.col("before"))).alias("new_buyers"),
+        F.sum((1 - F.col("now")) * F.col("before")).alias("lost_buyers"),
+    )
+    none, zero = F.lit(0).cast("long"), F.lit(0).cast(MONEY_SUM)
+    return shares[0].join(prev, "merchant_id", "full").join(moves, "merchant_id", "left").select(
+        "merchant_id",
+        "mcc",
+        "prev_mcc",
+        *(F.coalesce(c, zero).cast(MONEY_SUM).alias(c) for c in ("revenue", "prev_revenue")),
+        "share_pct",
+        "prev_share_pct",
+        *(F.coalesce(c, none).alias(c) for c in ("kept_buyers", "new_buyers", "lost_buyers")),
+    )

@@ -537,6 +537,93 @@ SELECT merchant_id, strftime(ts, '%Y-%m') AS year_month, count(DISTINCT client_i
 FROM cur GROUP BY ALL
 """
 
+CLOSEST_COMPETITORS_SQL = CURRENT_ROWS_CTE + """,
+visits AS (SELECT DISTINCT mcc, merchant_id, client_id FROM cur),
+sizes AS (SELECT mcc, merchant_id, count(*) AS buyers FROM visits GROUP BY ALL),
+pairs AS (
+  SELECT a.mcc, a.merchant_id, b.merchant_id AS competitor_id, count(*) AS shared
+  FROM visits a JOIN visits b ON a.mcc = b.mcc AND a.client_id = b.client_id AND a.merchant_id <> b.merchant_id
+  GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, x.buyers, y.buyers AS competitor_buyers,
+         CAST(shared AS DOUBLE) / CAST(x.buyers + y.buyers - shared AS DOUBLE) AS overlap
+  FROM pairs p JOIN sizes x ON x.mcc = p.mcc AND x.merchant_id = p.merchant_id
+       JOIN sizes y ON y.mcc = p.mcc AND y.merchant_id = p.competitor_id
+)
+SELECT mcc, merchant_id,
+       CAST(row_number() OVER (PARTITION BY mcc, merchant_id ORDER BY overlap DESC, shared DESC, competitor_id) AS INTEGER) AS rank,
+       competitor_id, shared, buyers, competitor_buyers, overlap
+FROM scored QUALIFY rank <= 10
+"""
+
+SALES_CUBE_SQL = CURRENT_ROWS_CTE + """,
+rows AS (
+  SELECT strftime(ts, '%Y-%m') AS year_month, mcc, merchant_state, amt, client_id, merchant_id,
+         CASE WHEN upper(merchant_city) = 'ONLINE' THEN amt END AS online
+  FROM cur
+)
+SELECT year_month, mcc, merchant_state, CAST(coalesce(sum(amt), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(online), 0) AS DECIMAL(28,2)) AS online_revenue, count(*) AS txn_count,
+       count(DISTINCT client_id) AS buyers, count(DISTINCT merchant_id) AS merchants
+FROM rows GROUP BY CUBE (year_month, mcc, merchant_state)
+HAVING count(*) > 0 AND (grouping(merchant_state) = 1 OR merchant_state IS NOT NULL)
+"""
+
+COHORT_LIFETIME_VALUE_SQL = CURRENT_ROWS_CTE + """,
+months AS (
+  SELECT mcc, client_id, CAST(date_trunc('month', ts) AS DATE) AS m, sum(amt) AS spent FROM cur GROUP BY ALL
+),
+joined AS (SELECT *, min(m) OVER (PARTITION BY mcc, client_id) AS first_m FROM months),
+sizes AS (SELECT mcc, first_m, count(DISTINCT client_id) AS cohort_size FROM joined GROUP BY ALL),
+ages AS (
+  SELECT mcc, first_m, date_diff('month', first_m, m) AS age, count(DISTINCT client_id) AS active, coalesce(sum(spent), 0) AS revenue
+  FROM joined GROUP BY ALL
+)
+SELECT a.mcc, strftime(a.first_m, '%Y-%m') AS cohort, CAST(a.age AS INTEGER) AS age_months, s.cohort_size, a.active AS active_buyers,
+       CAST(a.active * 100 AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retained_pct, CAST(a.revenue AS DECIMAL(28,2)) AS revenue,
+       CAST((SELECT sum(b.revenue) FROM ages b WHERE b.mcc = a.mcc AND b.first_m = a.first_m AND b.age <= a.age) AS DOUBLE)
+         / CAST(s.cohort_size AS DOUBLE) AS lifetime_value
+FROM ages a JOIN sizes s ON s.mcc = a.mcc AND s.first_m = a.first_m
+"""
+
+
+def _shares_of(name: str, start: str, end: str) -> str:
+    return f"""{name} AS (SELECT * FROM cur WHERE ts >= TIMESTAMP '{start}' AND ts < TIMESTAMP '{end}'),
+{name}_industry AS (
+  SELECT merchant_id, mcc FROM {name}
+  QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY date_trunc('month', ts) DESC, ts, mcc) = 1
+),
+{name}_share AS (
+  SELECT i.merchant_id, i.mcc, r.revenue,
+         CASE WHEN t.total > 0 THEN CAST(r.revenue * 100 AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share_pct
+  FROM {name}_industry i
+  JOIN (SELECT merchant_id, coalesce(sum(amt), 0) AS revenue FROM {name} GROUP BY ALL) r USING (merchant_id)
+  JOIN (SELECT mcc, coalesce(sum(amt), 0) AS total FROM {name} GROUP BY ALL) t USING (mcc)
+)"""
+
+
+MARKET_SHARE_SHIFT_SQL = (
+    CURRENT_ROWS_CTE
+    + ",\n"
+    + _shares_of("n", "2020-09-01", "2020-12-01")
+    + ",\n"
+    + _shares_of("b", "2019-09-01", "2019-12-01")
+    + """,
+moves AS (
+  SELECT merchant_id, count(*) FILTER (in_n AND in_b) AS kept, count(*) FILTER (in_n AND NOT in_b) AS new, count(*) FILTER (NOT in_n AND in_b) AS lost
+  FROM (
+    SELECT merchant_id, client_id, bool_or(w = 'n') AS in_n, bool_or(w = 'b') AS in_b
+    FROM (SELECT merchant_id, client_id, 'n' AS w FROM n UNION ALL SELECT merchant_id, client_id, 'b' FROM b) GROUP BY ALL
+  ) GROUP BY ALL
+)
+SELECT merchant_id, x.mcc, y.mcc AS prev_mcc, CAST(coalesce(x.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(y.revenue, 0) AS DECIMAL(28,2)) AS prev_revenue, x.share_pct, y.share_pct AS prev_share_pct,
+       kept AS kept_buyers, new AS new_buyers, lost AS lost_buyers
+FROM n_share x FULL JOIN b_share y USING (merchant_id) JOIN moves USING (merchant_id)
+"""
+)
+
 STATEMENTS = {
     "with_calendar": WITH_CALENDAR_SQL,
     "available_periods": AVAILABLE_PERIODS_SQL,
@@ -597,4 +684,8 @@ STATEMENTS = {
     "stream_monthly_merchant_revenue": STREAM_MONTHLY_MERCHANT_REVENUE_SQL,
     "stream_daily_industry_revenue": STREAM_DAILY_INDUSTRY_REVENUE_SQL,
     "stream_late_lines": STREAM_LATE_LINES_SQL,
+    "closest_competitors": CLOSEST_COMPETITORS_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
+    "market_share_shift": MARKET_SHARE_SHIFT_SQL,
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.operators import approx, cleaning, forecast, ingest, market, persona, quality, sales, segments, slices, wallet
+from cardpulse.operators import approx, cleaning, cohorts, competitors, cube, forecast, ingest, market, persona, quality, sales, segments, slices, wallet
 from cardpulse.operators import cards as cards_ops
 from cardpulse.operators import current as cur
 from cardpulse.operators import lookup as lk
@@ -385,6 +385,41 @@ def industry_kpis_history_job(spark: SparkSession, data_dir: str, path: str | No
     )
 
 
+# Whole-history comparisons -------------------------------------------------
+
+
+def closest_competitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants of its industry that share most of each merchant's customers."""
+    return competitors.closest_competitors(_ctx(spark, data_dir).current(["mcc", "merchant_id", "client_id"]))
+
+
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures per month, industry and state with all subtotals."""
+    columns = ["ts", "mcc", "merchant_state", "merchant_city", "client_id", "merchant_id", "amt"]
+    return cube.sales_cube(_ctx(spark, data_dir).current(columns))
+
+
+def cohort_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and cumulative spend of each industry's buyers by the month of their first purchase."""
+    return cohorts.cohort_lifetime_value(_ctx(spark, data_dir).current(["mcc", "client_id", "year", "month", "amt"]))
+
+
+def market_share_shift_job(spark: SparkSession, data_dir: str, anchor: str = "2020-11", month_table: str | None = None) -> DataFrame:
+    """Market share and customers of every merchant against the same months a year earlier.
+
+    Reads only the six months from ``month_table``; without one, the feed is ingested first.
+    """
+    if month_table is None:
+        workspace(spark)
+        base = fresh_path(spark, "transactions")
+        month_table = f"{base}/current"
+        ingest.ingest_transactions(_ctx(spark, data_dir).raw.feed(), month_table, f"{base}/quarantine")
+    year, month = anchor.split("-")
+    periods = [per.Period(a, "last_3_months") for a in (anchor, f"{int(year) - 1:04d}-{month}")]
+    now, before = (JobContext(spark, data_dir, period, month_table).slice() for period in periods)
+    return market.market_share_shift(now, before)
+
+
 # Ingest and validation ----------------------------------------------------
 
 
