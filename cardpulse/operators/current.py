@@ -112,13 +112,15 @@ def current_rows_where(feed: DataFrame, condition, prefilter=None, columns: list
     what the caller needs.
     """
     raw = feed if prefilter is None else feed.where(prefilter)
-    # All versions of an id share the id, so nothing outside the ids' range matters.
-    bounds = typed_lines(raw).where(condition).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    # All versions of an id share the id, and ids rise with time: outside the range of
+    # the ids that may match, neither side has anything to read.
+    may_match = typed_lines(feed).where(condition) if prefilter is None else raw
+    bounds = may_match.agg(F.min("id").alias("low"), F.max("id").alias("high"))
     in_range = F.col("id").between(bounds.select("low").scalar(), bounds.select("high").scalar())
     latest_arrival = feed.where(in_range).groupBy("id").agg(F.max("received_at").alias("_latest"))
     keep = list(columns or CURRENT_COLUMNS)
     # Copies of a line are identical in every column: a hash distinct, with
     # its map-side partial step, keeps one before anything is joined.
-    candidates = typed_lines(raw).where(condition).select(*dict.fromkeys([*keep, "received_at"])).distinct()
+    candidates = typed_lines(raw.where(in_range)).where(condition).select(*dict.fromkeys([*keep, "received_at"])).distinct()
     joined = candidates.join(latest_arrival, "id").where(F.col("received_at") == F.col("_latest"))
     return joined.select(*keep)

@@ -16,6 +16,7 @@ half-way: it replaces the same months from the same staged copy again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,8 +191,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def _stored_files(spark: SparkSession, path: str, schema: T.StructType) -> set[str]:
+    return set(spark.read.schema(schema).parquet(path).inputFiles()) if path_exists(spark, path) else set()
+
+
+def _replace_all(write: Callable[[DataFrame, str], None], rows: DataFrame, path: str, schema: T.StructType, by: tuple[str, ...]) -> None:
+    """Write a partitioned table; earlier parts that the new rows lack become empty."""
+    spark = rows.sparkSession
+    before = _stored_files(spark, path, schema)
+    write(rows, path)
+    left = {unquote(file.rpartition("/")[0]) for file in before & _stored_files(spark, path, schema)}
+    for part in sorted(left):
+        spark.createDataFrame([], schema).drop(*by).write.mode("overwrite").parquet(part)
 
 
 def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -201,14 +212,15 @@ def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str)
     and their ``(id, year, month)`` to the table's id locator.
     Ids whose latest line cannot be dated go, as raw lines, to the quarantine
     table; finding them needs only a narrow latest-arrival aggregate, so the
-    feed is never copied whole a second time. A merge into an earlier state
-    of the table that was stopped half-way is given up.
+    feed is never copied whole a second time. What the folders held before is
+    replaced, and a merge into it that was stopped half-way is given up.
     """
-    if path_exists(spark_of(feed), f"{table_path}/_merge"):
-        _note_ready(spark_of(feed), table_path, [])
-    write_month_table(current_transactions(feed), table_path)
-    write_locator(read_month_table(spark_of(feed), table_path), locator_path(table_path))
-    write_quarantine(quarantined_transactions(feed), quarantine_path)
+    spark = feed.sparkSession
+    if path_exists(spark, f"{table_path}/_merge"):
+        _note_ready(spark, table_path, [])
+    _replace_all(write_month_table, current_transactions(feed), table_path, CURRENT_SCHEMA, ("year", "month"))
+    _replace_all(write_locator, read_month_table(spark, table_path), locator_path(table_path), LOCATOR_SCHEMA, ("id_range",))
+    _replace_all(write_quarantine, quarantined_transactions(feed), quarantine_path, QUARANTINE_SCHEMA, ("id_range",))
 
 
 def month_report(table: DataFrame) -> DataFrame:
@@ -241,7 +253,7 @@ def _note_ready(spark: SparkSession, table_path: str, rows: list[tuple]) -> None
 
 
 def _apply_merge(
-    spark: SparkSession, merge: tuple, table_path: str, quarantine_path: str, after: Callable[[DataFrame], None] | None
+    spark: SparkSession, merge: tuple, table_path: str, quarantine_path: str, after: Callable[[DataFrame, str], None] | None
 ) -> DataFrame:
     """Replace what a staged merge changes and return its report; doing so twice gives the same tables."""
     stage, months, ranges = merge
@@ -263,15 +275,15 @@ def _apply_merge(
             spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(
                 f"{quarantine_path}/id_range={rng}"
             )
-    changes = spark.read.parquet(f"{stage}/changes").where(F.col("new_ts").isNotNull()).select(*CHANGE_COLUMNS)
+    changes = spark.read.parquet(f"{stage}/changes").select(*CHANGE_COLUMNS)
     if after:
-        after(changes)
+        after(changes, stage)
     _note_ready(spark, table_path, [])
-    return changes
+    return changes.where(F.col("new_ts").isNotNull())
 
 
 def finish_merge(
-    spark: SparkSession, table_path: str, quarantine_path: str, after: Callable[[DataFrame], None] | None = None
+    spark: SparkSession, table_path: str, quarantine_path: str, after: Callable[[DataFrame, str], None] | None = None
 ) -> None:
     """Complete a merge that was stopped after its staged copy was ready; otherwise do nothing."""
     if path_exists(spark, f"{table_path}/_merge"):
@@ -284,7 +296,7 @@ def merge_lines(
     lines: DataFrame,
     table_path: str,
     quarantine_path: str,
-    after: Callable[[DataFrame], None] | None = None,
+    after: Callable[[DataFrame, str], None] | None = None,
 ) -> DataFrame:
     """Upsert raw feed lines into the stored table by id; return the changed ids.
 
@@ -298,9 +310,10 @@ def merge_lines(
     after the merge: ``is_new``, old and new ``ts`` and ``amt``, and whether
     it ``moved`` to another month.
 
-    ``after`` gets the same report once the tables are replaced, and counts as
-    part of the merge: if either is stopped, the next merge into the table does
-    both again first. Use it for results that are derived from the table.
+    ``after`` gets the same report once the tables are replaced, with the ids that
+    can't be dated any more, and a folder of this merge for notes of its own. It
+    counts as part of the merge: if either is stopped, the next merge into the table
+    does both again first. Use it for results that are derived from the table.
     """
     finish_merge(spark, table_path, quarantine_path, after)
     if not path_exists(spark, table_path):

@@ -16,7 +16,7 @@ from cardpulse.operators import cards as cards_ops
 from cardpulse.operators import current as cur
 from cardpulse.operators import lookup as lk
 from cardpulse.operators import periods as per
-from cardpulse.plans import reports
+from cardpulse.plans import kpi_history, report_store, reports
 from cardpulse.plans.context import DEFAULT_PERIOD, JobContext
 from cardpulse.plans.dashboard import Selection, dashboard_views
 from cardpulse.session import fresh_path, workspace
@@ -453,6 +453,24 @@ def merge_late_corrections_job(spark: SparkSession, data_dir: str, cut: str = CO
     )
 
 
+def refresh_kpi_history_job(spark: SparkSession, data_dir: str, cut: str = CORRECTION_CUT) -> DataFrame:
+    """Store transactions and KPI history as of ``cut``, merge all later lines and renew only the periods they touch."""
+    workspace(spark)
+    base = fresh_path(spark, "nightly")
+    table, quarantine, history = (f"{base}/{name}" for name in ("current", "quarantine", "history"))
+    feed = _ctx(spark, data_dir).raw.feed()
+    is_new = F.col("received_at") >= F.lit(cut).cast("timestamp_ntz")
+    ingest.ingest_transactions(feed.where(~is_new), table, quarantine)
+    reports.write_kpis_history(reports.industry_kpis_history(ingest.read_month_table(spark, table)), history)
+    return kpi_history.merge_and_refresh(spark, feed.where(is_new), table, quarantine, history)
+
+
+def rebuild_report_store_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rebuild all tables behind the dashboard as one and report what every stored column holds."""
+    workspace(spark)
+    return report_store.rebuild_report_store(_ctx(spark, data_dir).raw, path or fresh_path(spark, "report-store"))
+
+
 def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation report of the raw feed per purchase month."""
     return quality.feed_quality_report(_ctx(spark, data_dir).raw.feed())
@@ -476,7 +494,6 @@ def orphan_reference_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 EXPORTS = (FEED, HOLDERS, CARDS)
-HOLDER_MONEY = ["per_capita_income", "yearly_income", "total_debt"]
 
 
 def profile_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,7 +504,7 @@ def profile_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holder export's money columns as numbers, unparsable text kept aside."""
     holders = _ctx(spark, data_dir).holders()
-    return cleaning.strip_units(holders, HOLDER_MONEY, key="id")
+    return cleaning.strip_units(holders, report_store.HOLDER_MONEY, key="id")
 
 
 def clean_raw_tables_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

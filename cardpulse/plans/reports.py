@@ -7,7 +7,7 @@ subplan (the same exchange) across the branches of one report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.classes import INCOME_CLASSES, score_band
@@ -280,6 +280,18 @@ def write_kpis_history(history: DataFrame, path: str) -> None:
     )
 
 
+HISTORY_SCHEMA = (
+    "mcc int, revenue decimal(28,2), avg_ticket double, txn_per_buyer double, buyers bigint, growth_pct double, "
+    "spend_share_pct double, online_pct double, anchor string"
+)
+
+
+def read_kpis_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history; a filter on ``anchor`` reads only those parts."""
+    table = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return table.select("anchor", *(c for c in table.columns if c != "anchor"))
+
+
 def refresh_kpis_history(current: DataFrame, path: str, months: list[tuple[int, int]], span: int = 3) -> None:
     """Recompute and replace only the anchors whose period contains one of ``months``.
 

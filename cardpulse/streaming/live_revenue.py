@@ -99,7 +99,7 @@ class LiveRevenue:
         merge_lines(spark, counted, self.counted, self.counted_quarantine, after=self._refresh_changed)
         self._advance_watermark(spark, batch)
 
-    def _refresh_changed(self, changes: DataFrame) -> None:
+    def _refresh_changed(self, changes: DataFrame, folder: str) -> None:
         months = changed_months(changes)
         if months:
             self._refresh(changes.sparkSession, months)

@@ -48,7 +48,7 @@ def test_next_merge_finishes_a_stopped_one(spark, tmp_path, monkeypatch, step):
     ingest.ingest_transactions(first, table, quarantine)
     reported = []
 
-    def after(changes):
+    def after(changes, folder):
         if step == "after" and not reported:
             reported.append(set())
             raise Stopped
