@@ -9,6 +9,8 @@ of all other blocks, so every training document serves once as held-out text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,10 @@ from cardpulse.llm import lookup, words
 
 _START, _END = np.uint64(0x5DEECE66D0000001), np.uint64(0xD1B54A32D192ED03)
 _SCORES = pa.schema([("doc_id", pa.int64()), ("trains", pa.bool_()), *((n, pa.int64()) for n in ("n_tokens", "n_known", "train_tokens")), ("base_score", pa.float64()), ("score", pa.float64())])
-_BUCKETS, _STEPS, _PER_BIT = 48, 512, 8
-
+#: Held-out tokens are counted by context frequency and two estimates, each in so many steps per factor of two.
+_BUCKETS, _STEPS, _PER_BIT = 48, 128, 3
+#: Tokens that are worked on at a time.
+_SLICE = 1 << 18
 
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each text's words and its end, of what stands before each, and where each text starts."""
@@ -36,42 +40,55 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, firsts
 
 
-def _keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """One key for each token alone and one for each pair; the last bit tells which."""
-    single = words.mix(tokens) & ~np.uint64(1)
-    pair = words.mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | np.uint64(1)
-    return np.concatenate([single, pair])
+def _keys(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys of single tokens and of pairs (the last bit tells which), and each token's place in them for either."""
+    single, of_single = np.unique(words.mix(tokens) & ~np.uint64(1), return_inverse=True)
+    of_single = of_single.astype(np.int32)
+    pair, of_pair = np.unique(words.mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | np.uint64(1), return_inverse=True)
+    of_pair = of_pair.astype(np.int32)
+    keys = np.concatenate([single, pair])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.arange(len(keys), dtype=np.int32)
+    return keys[order], place[of_single], place[len(single) :][of_pair]
 
 
-def _context(single: np.ndarray, firsts: np.ndarray, ends: int) -> np.ndarray:
-    """How often what stands before each token was seen; a text's start as often as an end."""
+def _contexts(single: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each token the key of what stands before it; a text's start counts as often as an end."""
     before = np.empty_like(single)
     before[1:] = single[:-1]
-    before[firsts[:-1]] = ends
+    before[firsts[:-1]] = single[-1]
     return before
 
 
+def _slices(n: int) -> Iterator[slice]:
+    return (slice(k, min(k + _SLICE, n)) for k in range(0, n, _SLICE))
+
+
 def _bucket(context: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(context + 1.0).astype(np.int64), _BUCKETS - 1)
 
 
-def learn_weights(cells: np.ndarray, counts: np.ndarray, n: int, v: int, rounds: int = 60) -> np.ndarray:
+def learn_weights(cells: np.ndarray, counts: np.ndarray, n: int, v: int, least_change: float = 1e-4) -> np.ndarray:
     """Expectation maximisation over held-out tokens that are counted by (bucket, pair estimate, token count).
 
-    Returns for each bucket the weights of the pair, single and uniform estimates.
+    Returns for each bucket the weights of the pair, single and uniform estimates,
+    once no weight changes by more than ``least_change``.
     """
     bucket, pair, single = cells // _STEPS**2, cells // _STEPS % _STEPS, cells % _STEPS
     p = np.stack([
         np.where(pair, 2.0 ** (-(pair - 1) / _PER_BIT), 0),
         np.where(single, 2.0 ** ((single - 1) / _PER_BIT), 0) / max(n, 1),
         np.full(len(cells), 1 / (v + 1)),
-    ])
+    ])
     weights = np.full((_BUCKETS, 3), 1 / 3)
-    for _ in range(rounds):
+    change = 1.0
+    while change > least_change:
         shares = weights[bucket].T * p
         shares *= counts / shares.sum(axis=0)
         sums = np.stack([np.bincount(bucket, s, _BUCKETS) for s in shares], axis=1) + 1e-3
-        weights = sums / sums.sum(axis=1, keepdims=True)
+        before, weights = weights, sums / sums.sum(axis=1, keepdims=True)
+        change = np.abs(weights - before).max()
     return weights
 
 
@@ -92,13 +109,13 @@ def score_texts(docs: DataFrame, trains: str = "trains") -> DataFrame:
     def read(table: pa.Table) -> tuple:
         table, _ = lookup.in_order(table)
         tokens, before, firsts = _tokens(table)
+        keys, single, pair = _keys(tokens, before)
         learns = np.repeat(table["trains"].to_numpy(), np.diff(firsts))
-        keys, which = np.unique(_keys(tokens, before), return_inverse=True)
-        own = np.bincount(which[np.concatenate([learns, learns])], minlength=len(keys))
-        return table, firsts, learns, keys, which, own
+        own = sum(np.bincount(of[learns], minlength=len(keys)) for of in (single, pair))
+        return table, firsts, learns, keys, single, pair, own
 
     def ask_counts(block: int, table: pa.Table, _: None) -> pa.Table:
-        *_, keys, _, own = read(table)
+        *_, keys, _, _, own = read(table)
         return lookup.question(block, parts, keys, own.astype(np.uint32))
 
     def of_part(asked: pa.Table) -> pa.Table:
@@ -115,19 +132,18 @@ def score_texts(docs: DataFrame, trains: str = "trains") -> DataFrame:
 
     def held_out(block: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         """How many of the block's training tokens fall in each cell, by the counts of all other blocks."""
-        _, firsts, learns, keys, which, own = read(table)
-        rest = (lookup.answer(answers, np.int64)[1] - own)[which]
-        single, pair = np.split(rest, 2)
-        is_end = np.zeros(len(single), bool)
-        is_end[firsts[1:] - 1] = True
-        context = _context(single, firsts, int(single[is_end][0]) if len(single) else 0)[learns]
-        single, pair = single[learns], pair[learns]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            seen = np.where(pair > 0, 1 + np.rint(_PER_BIT * np.log2(context / pair)), 0)
-            alone = np.where(single > 0, 1 + np.rint(_PER_BIT * np.log2(single)), 0)
-        cells = (_bucket(context) * _STEPS + np.clip(seen, 0, _STEPS - 1).astype(np.int64)) * _STEPS
-        cells, n = np.unique(cells + np.minimum(alone, _STEPS - 1).astype(np.int64), return_counts=True)
-        return pa.table({"cell": cells.astype(np.int64), "n": n.astype(np.int64)})
+        _, firsts, learns, _, single, pair, own = read(table)
+        rest = lookup.answer(answers, np.int64)[1] - own
+        before, cells = _contexts(single, firsts), np.zeros(_BUCKETS * _STEPS**2, np.int64)
+        for part in _slices(len(single)):
+            context, alone, both = (rest[of[part][learns[part]]] for of in (before, single, pair))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                seen = np.where(both > 0, 1 + np.rint(_PER_BIT * np.log2(context / both)), 0)
+                alone = np.where(alone > 0, 1 + np.rint(_PER_BIT * np.log2(alone)), 0)
+            seen, alone = (np.clip(x, 0, _STEPS - 1).astype(np.int64) for x in (seen, alone))
+            cells += np.bincount((_bucket(context) * _STEPS + seen) * _STEPS + alone, minlength=len(cells))
+        filled = np.flatnonzero(cells)
+        return pa.table({"cell": filled, "n": cells[filled]})
 
     def learn(table: pa.Table) -> pa.Table:
         cell, n = table["cell"].to_numpy(), table["n"].to_numpy()
@@ -138,24 +154,27 @@ def score_texts(docs: DataFrame, trains: str = "trains") -> DataFrame:
     def score(block: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table([[]] * len(_SCORES), schema=_SCORES)
-        table, firsts, _, _, which, _ = read(table)
+        table, firsts, _, _, single, pair, _ = read(table)
         model, counts = lookup.answer(answers, np.int64)
         n, v, *weights = np.frombuffer(model, np.float64)
-        single, pair = np.split(counts[which], 2)
-        context = _context(single, firsts, int(single[-1]) if len(single) else 0)
-        estimates = pair / np.maximum(context, 1), single / max(n, 1), 1 / (v + 1)
-        mixed = np.array(weights).reshape(-1, 3)[_bucket(context)].T
-        p = sum(w * e for w, e in zip(mixed, estimates)) if n else np.ones(len(single))
+        weights, before = np.array(weights).reshape(-1, 3), _contexts(single, firsts)
+        known, base, logs = np.zeros(len(single), np.int64), np.zeros(len(single)), np.zeros(len(single))
+        for part in _slices(len(single) if n else 0):
+            context, alone, both = (counts[of[part]] for of in (before, single, pair))
+            estimates = np.stack([both / np.maximum(context, 1), alone / n, np.full(len(alone), 1 / (v + 1))])
+            logs[part] = np.log10((weights[_bucket(context)].T * estimates).sum(axis=0))
+            base[part] = np.log10((alone + 1) / (n + v + 1))
+            known[part] = alone > 0
         by_text = lambda x: np.add.reduceat(x, firsts[:-1])
         return pa.table({
             "doc_id": table["doc_id"],
             "trains": table["trains"],
             "n_tokens": np.diff(firsts).astype(np.int64),
-            "n_known": by_text((single > 0).astype(np.int64)),
+            "n_known": by_text(known),
             "train_tokens": np.full(len(table), int(n), np.int64),
-            "base_score": by_text(np.log10((single + 1) / (n + v + 1))),
-            "score": by_text(np.log10(p)),
-        })
+            "base_score": by_text(base),
+            "score": by_text(logs),
+        })
 
     answers = lookup.ask(blocks, ask_counts).groupBy("part").applyInArrow(of_part, lookup.ROWS)
     counts = answers.where("block >= 0")

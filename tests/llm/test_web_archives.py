@@ -56,7 +56,7 @@ def test_job_lists_what_was_stored(spark, tmp_path):
     assert got == {
         (2, 4, same, "response", None), (3, 4, same, "revisit", 2), (None, 4, same, "revisit", 2),
         (4, 0, none, "response", None), (5, 0, none, "revisit", 4), (6, 3, own, "response", None),
-    }
+    }
 
 
 def test_short_payloads_stay_responses(spark, tmp_path):
