@@ -22,19 +22,34 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text that one task handles at a time; raise it with the executors' memory.
 BLOCK_BYTES = 8 << 20
+#: A block takes a few seconds.
+STALLED_SECONDS = 90
 _LAST_ID = (1 << 63) - 1
 ROWS = "block int, part int, keys binary, data binary"
 _ROWS_ARROW = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("data", pa.binary())])
 
 
+def repeat_stalled_tasks(spark: SparkSession) -> None:
+    """Let Spark end a Python worker that has read and written nothing for long, and repeat its task.
+
+    Now and then a worker and its executor wait for each other without an end. A
+    timeout that the session sets itself stays.
+    """
+    name = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+    if spark.conf.get(name).rstrip("ms") == "0":
+        spark.conf.set(name, f"{STALLED_SECONDS}s")
+        spark.conf.set("spark.sql.execution.pyspark.udf.killOnIdleTimeout", True)
+
+
 def text_blocks(docs: DataFrame, *more: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """(block, doc_id, text, more...) with about ``block_bytes`` of text in a block, and the number of blocks."""
     spark = docs.sparkSession
+    repeat_stalled_tasks(spark)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(total / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ids = F.col("doc_id").cast("long")
