@@ -86,23 +86,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, he
     Takes ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of ``labels``.
     Returns ``doc_id`` and ``score``, from 0 to 1. A NULL text counts as empty and
     gets a score too. Repeated rows score alike; without trusted texts every score
-    is the mean quality in ``labels``, or 0.5.
+    is the mean quality in ``labels`` of documents outside ``held_out``, or 0.5.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    counted = text_rules.count_texts(docs)
     ids = (docs if held_out is None else docs.where(~held_out)).select("doc_id")
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
     trusted, model, flat = _sample(docs, ids.join(good, "doc_id", "left_semi"), fit_rows), None, 0.5
     if len(trusted):
         model = fit_quality(trusted, _sample(docs, ids, fit_rows))
     else:
-        mean = labels.agg(F.avg(F.col("quality").cast("int"))).first()[0]
+        mean = labels.join(ids, "doc_id", "left_semi").agg(F.avg(F.col("quality").cast("int"))).first()[0]
         flat = 0.5 if mean is None else mean
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_rules.count_batches(batches):
             shares = text_rules.shares({c: batch[c].to_numpy() for c in text_rules.COUNTS})
             found = model.scores(shares) if model else np.full(len(shares), flat)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(found)})
 
-    return counted.mapInArrow(score, "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")

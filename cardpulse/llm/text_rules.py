@@ -73,7 +73,8 @@ def count_piece(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``count_texts`` within a task, for functions that go on with the counts."""
     for batch in batches:
         for piece in words.pieces(batch):
             counts = count_piece(piece["text"])
@@ -82,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts of each whole text; a NULL text counts as empty."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_count, _SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count_batches, _SCHEMA)
 
 
 def shares(counts: dict[str, np.ndarray]) -> np.ndarray:
