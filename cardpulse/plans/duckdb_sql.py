@@ -624,6 +624,27 @@ FROM n_share x FULL JOIN b_share y USING (merchant_id) JOIN moves USING (merchan
 """
 )
 
+FAILED_PAYMENT_LOSSES_SQL = CURRENT_ROWS_CTE + r""",
+paying AS (SELECT * FROM cur WHERE amt IS NULL OR amt >= 0),
+failed AS (
+  SELECT DISTINCT id, ts, merchant_id, client_id, amt, regexp_replace(part, '^\s+|\s+$', '', 'g') AS reason
+  FROM (SELECT *, unnest(string_split(errors, ',')) AS part FROM paying)
+  WHERE regexp_replace(part, '^\s+|\s+$', '', 'g') <> ''
+),
+good AS (SELECT * FROM paying WHERE id NOT IN (SELECT id FROM failed)),
+buyers AS (
+  SELECT merchant_id, reason, client_id, max(ts) AS last, count(*) AS n, sum(amt) AS amt FROM failed GROUP BY ALL
+),
+judged AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM good g WHERE g.merchant_id = b.merchant_id AND g.client_id = b.client_id AND g.ts > b.last) AS lost,
+         (SELECT sum(g.amt) FROM good g WHERE g.merchant_id = b.merchant_id AND g.client_id = b.client_id) AS paid
+  FROM buyers b
+)
+SELECT merchant_id, reason, CAST(sum(n) AS BIGINT) AS failures, CAST(coalesce(sum(amt), 0) AS DECIMAL(28,2)) AS failed_amount, count(*) AS buyers,
+       count(*) FILTER (lost) AS lost_buyers, CAST(coalesce(sum(paid) FILTER (lost), 0) AS DECIMAL(28,2)) AS lost_buyer_revenue
+FROM judged GROUP BY ALL
+"""
+
 STATEMENTS = {
     "with_calendar": WITH_CALENDAR_SQL,
     "available_periods": AVAILABLE_PERIODS_SQL,
@@ -688,4 +709,5 @@ STATEMENTS = {
     "sales_cube": SALES_CUBE_SQL,
     "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
     "market_share_shift": MARKET_SHARE_SHIFT_SQL,
+    "failed_payment_losses": FAILED_PAYMENT_LOSSES_SQL,
 }

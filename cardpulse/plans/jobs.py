@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.operators import approx, cleaning, cohorts, competitors, cube, forecast, ingest, market, persona, quality, sales, segments, slices, wallet
+from cardpulse.operators import approx, cleaning, cohorts, competitors, cube, forecast, ingest, market, payments, persona, quality, sales, segments, slices, wallet
 from cardpulse.operators import cards as cards_ops
 from cardpulse.operators import current as cur
 from cardpulse.operators import lookup as lk
@@ -404,6 +404,16 @@ def cohort_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_lifetime_value(_ctx(spark, data_dir).current(["mcc", "client_id", "year", "month", "amt"]))
 
 
+def refund_adjusted_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of every merchant with refunds taken off the purchases they reverse."""
+    return payments.refund_adjusted_revenue(_ctx(spark, data_dir).current(["merchant_id", "client_id", "ts", "id", "amt"]))
+
+
+def failed_payment_losses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What declined payments cost every merchant, by reason, with the buyers who never paid there again."""
+    return payments.failed_payment_losses(_ctx(spark, data_dir).current(["merchant_id", "client_id", "ts", "amt", "errors"]))
+
+
 def market_share_shift_job(spark: SparkSession, data_dir: str, anchor: str = "2020-11", month_table: str | None = None) -> DataFrame:
     """Market share and customers of every merchant against the same months a year earlier.
 
