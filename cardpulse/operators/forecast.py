@@ -1,6 +1,6 @@
-"""Next-month revenue forecast per industry from its monthly history.
+"""Forecasts of an industry's revenue and of a customer's spend, from their monthly history.
 
-A least-squares trend line is fitted per industry over all its months with
+For industries, a least-squares trend line is fitted per industry over all its months with
 revenue (built-in ``regr_slope``/``regr_intercept`` aggregates, so the fit is
 one distributed aggregation) and evaluated for the month after the last one
 that any industry has. Months without rows are treated as absent, as in the
@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import money_sum, month_index
+from cardpulse.schema import MONEY_SUM
+from cardpulse.session import workspace
+
+#: Months of history that a customer's average may be taken over; None is all since its first purchase.
+SPANS = (3, 6, 12, 24, None)
+QUARTER = 3
+
+
+def _month_text(idx):
+    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
 
 
 def industry_revenue_forecast(current: DataFrame) -> DataFrame:
@@ -36,14 +46,55 @@ def industry_revenue_forecast(current: DataFrame) -> DataFrame:
         F.col("slope").isNull(), F.col("_mean")
     ).otherwise(F.col("_intercept") + F.col("slope") * nxt.cast("double"))
 
-    def month_text(idx):
-        return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
-
     return fit.select(
         "mcc",
-        month_text(F.col("_last")).alias("last_month"),
-        month_text(nxt).alias("forecast_month"),
+        _month_text(F.col("_last")).alias("last_month"),
+        _month_text(nxt).alias("forecast_month"),
         "months_used",
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
         F.round(forecast, 2).alias("forecast_revenue"),
     )
+
+
+def _expected_spend(monthly: DataFrame, start: int) -> DataFrame:
+    """Three months of average spend for every client known before ``start``, one column ``by_<i>`` for each span."""
+    known = F.lit(start) - F.min("m")
+    estimates = []
+    for i, span in enumerate(SPANS):
+        spent = F.sum("spent") if span is None else F.sum(F.when(F.col("m") >= start - span, F.col("spent")))
+        months = known if span is None else F.least(known, F.lit(span))
+        estimates.append((QUARTER * F.coalesce(spent.cast("double"), F.lit(0.0)) / months).alias(f"by_{i}"))
+    return monthly.where(F.col("m") < start).groupBy("client_id").agg(*estimates)
+
+
+def _with_actual(expected: DataFrame, monthly: DataFrame, start: int) -> DataFrame:
+    """Add what each client spent in the three months from ``start`` on."""
+    spent = monthly.where(F.col("m").between(start, start + QUARTER - 1)).groupBy("client_id").agg(F.sum("spent").alias("actual"))
+    return expected.join(spent, "client_id", "left").withColumn("actual", F.coalesce("actual", F.lit(0)).cast(MONEY_SUM))
+
+
+def customer_value_forecast(current: DataFrame) -> DataFrame:
+    """What every customer will spend in the next three months, and the same for the last three, with what came true.
+
+    The forecast is the customer's average monthly spend, three times. How far back to
+    average is learned from the quarter before the forecast: the span in ``SPANS`` that
+    would have foretold it with the least error in total. Nothing from the forecast
+    quarter or later is used, so the last three months show how good the forecasts are.
+
+    Every client with rows before a period has a row for it. An empty history gives an
+    empty result.
+    """
+    workspace(current.sparkSession)
+    months = current.groupBy("client_id", month_index(F.col("year"), F.col("month")).alias("m"))
+    monthly = months.agg(money_sum("amt").alias("spent")).checkpoint()
+    last = monthly.agg(F.max("m")).first()[0] or 0
+    periods = []
+    for start in (last - QUARTER + 1, last + 1):
+        tried = _with_actual(_expected_spend(monthly, start - QUARTER), monthly, start - QUARTER)
+        errors = tried.agg(*(F.sum(F.abs(F.col(f"by_{i}") - F.col("actual").cast("double"))) for i in range(len(SPANS)))).first()
+        # without a quarter to learn from, all of the history counts
+        best = min(range(len(SPANS)), key=lambda i: errors[i]) if errors[0] is not None else len(SPANS) - 1
+        expected = _expected_spend(monthly, start)
+        rows = _with_actual(expected, monthly, start) if start <= last else expected.withColumn("actual", F.lit(None).cast(MONEY_SUM))
+        periods.append(rows.select("client_id", _month_text(F.lit(start)).alias("period_start"), F.col(f"by_{best}").alias("expected_spend"), "actual"))
+    return periods[0].union(periods[1])

@@ -216,8 +216,9 @@ def avg_credit_score(profiles: DataFrame) -> DataFrame:
 
 
 def mean_spend_per_month(spend, months) -> F.Column:
-    """Aggregate: mean over rows of ``spend / months`` from an exact decimal sum."""
-    per_month_factor = (F.lit(MONTHS_LCM) / months).cast("long")
+    """Aggregate: mean over rows of ``spend / months`` from an exact decimal sum; ``months`` must divide ``MONTHS_LCM``."""
+    too_long = F.raise_error(F.concat(F.lit("no exact monthly mean over "), months.cast("string"), F.lit(" months")))
+    per_month_factor = F.when(F.lit(MONTHS_LCM) % months == 0, (F.lit(MONTHS_LCM) / months).cast("long")).otherwise(too_long.cast("long"))
     scaled = spend * per_month_factor
     return F.sum(scaled).cast("double") / (F.lit(float(MONTHS_LCM)) * F.count(F.lit(1)))
 

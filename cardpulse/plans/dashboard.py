@@ -70,6 +70,7 @@ def dashboard_views(tx: DataFrame, holders: DataFrame, card_table: DataFrame, lo
                 F.col("merchant_id") == sel.merchant_id
             ),
         ),
+        _view("merchant_monthly_revenue", sales.monthly_revenue(merchant, by=("merchant_id",))),
         _view("amount_bands", sales.amount_bands(merchant)),
         _view("top_states", sales.top_states(merchant)),
         _view("state_kpi_table", sales.state_kpi_table(merchant)),

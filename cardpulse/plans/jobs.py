@@ -619,6 +619,11 @@ def industry_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
     return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current(["mcc", "year", "month", "amt"]))
 
 
+def customer_value_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will spend in the next three months, with the last three as a test of the method."""
+    return forecast.customer_value_forecast(_ctx(spark, data_dir).current(["client_id", "year", "month", "amt"]))
+
+
 def dashboard_refresh_job(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Every dashboard view of one selection (default: 2020-11, three months, 5411, merchant 61407)."""
     sel = selection or Selection()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -119,3 +120,10 @@ def test_customer_segments_cover_known_buyers(spark, sf0001):
 def test_dashboard_refresh_has_every_view(spark, sf001):
     views = {r["view"] for r in jobs.dashboard_refresh_job(spark, sf001).select("view").distinct().collect()}
     assert {"industry_kpis", "merchant_profile", "wallet_top_and_other", "industry_persona", "top_states"} <= views
+
+
+def test_dashboard_shows_the_merchants_own_months(spark, sf0001):
+    views = jobs.dashboard_refresh_job(spark, sf0001).where("view = 'merchant_monthly_revenue'").select("payload").collect()
+    shown = {(row["year_month"], round(row["revenue"], 2)) for row in (json.loads(v.payload) for v in views)}
+    months = jobs.monthly_merchant_revenue_job(spark, sf0001).where("merchant_id = 61407").groupBy("year_month").agg(F.sum("revenue").alias("revenue"))
+    assert shown == {(r.year_month, float(r.revenue)) for r in months.collect()} and len(shown) == 3

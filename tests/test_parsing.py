@@ -73,10 +73,10 @@ CELLS = [
     ("A123", "A", 123.0),
     ("St. Louis", None, None),
     ("42", None, 42.0),
-    ("12.05.2023", None, None),
-    ("2023-05-12", None, None),
-    ("14:30", None, None),
-    ("06/2025", None, None),
+    ("3.11.98", None, None),
+    ("1999-7-4", None, None),
+    ("7:05:59", None, None),
+    ("9/2031", None, None),
     ("2018-01-10 10:00:00", None, None),
     (None, None, None),
 ]
