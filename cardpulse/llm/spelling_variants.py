@@ -2,8 +2,10 @@
 
 Of two words that are one edit apart, the shorter is cut into two disjoint chunks.
 One edit can't touch both, so the longer word still holds one of them, at its old
-place or one further on. Words therefore meet in a plain join on chunks and grams,
-and only those that meet are compared letter by letter.
+place or one further on. Very many words share a short chunk, so the same holds once
+more for the chunk with the edit: one half of it is still there too. Words therefore
+meet in a plain join on three quarters of their letters, and only those that meet are
+compared letter by letter.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ def count_words(docs: DataFrame, least_length: int, least_count: int) -> DataFra
 
 
 def _parts(length: Column, grown: int) -> Column:
-    """The two parts of ``word`` that equal the chunks of a word with ``length`` letters, if the ``grown`` new letters are elsewhere."""
+    """What is left of ``word`` without one quarter: for each half, the half and one of the other half's two quarters.
+
+    The cuts are those of a word with ``length`` letters; the ``grown`` new letters lie in the quarter that is left out.
+    """
     word, half = F.col("word"), F.floor(length / 2).cast("int")
-    first = F.struct(F.lit(1).alias("part"), F.substring(word, F.lit(1), half).alias("gram"))
-    second = F.struct(F.lit(2).alias("part"), F.substring(word, half + 1 + grown, length - half).alias("gram"))
-    return F.inline(F.array(first, second))
+    cuts = [F.lit(0), F.floor(half / 2).cast("int"), half, half + F.floor((length - half) / 2).cast("int"), length]
+    rest = lambda a, b: F.concat(F.substring(word, F.lit(1), a), F.lit("-"), F.substring(word, b + grown + 1, length))
+    return F.inline(F.array(*(F.struct(F.lit(k).alias("part"), rest(a, b).alias("gram")) for k, (a, b) in enumerate(zip(cuts, cuts[1:])))))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -43,11 +48,9 @@ def near_words(words: DataFrame) -> DataFrame:
     length = F.length("word")
     chunks = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), length.alias("size"), _parts(length, 0))
     grams = [words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), (length - k).alias("size"), _parts(length - k, k)) for k in (0, 1)]
-    half = F.floor(F.col("size") / 2).cast("int")
-    met_before = (F.col("part") == 2) & (F.substring("a", F.lit(1), half) == F.substring("b", F.lit(1), half))
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
     met = chunks.join(grams[0].union(grams[1]), ["size", "part", "gram"])
-    return met.where(once & ~met_before & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
+    return met.where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
