@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
 from test_tables import labelled_texts
 
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string"
+#: Columns that the stages use names like, and one with a name that needs quotes.
+EXTRA = "size string, copy string, shards string, __x string, __row string, row long, n_words string, row_no string, doc string, part string, `a b` string"
 
 
 def words(start: int, many: int = 30) -> str:
@@ -40,3 +43,62 @@ def test_benchmark_stage_judges_each_text(spark, tmp_path):
     clean, leak = words(500), words(900) + " " + words(0, 12)
     rows = [(None, clean), (None, leak), (7, clean), (7, leak)]
     assert kept(spark, corpus_pipeline.drop_benchmark_leaks, rows, tmp_path) == Counter([(None, clean), (7, clean)])
+
+
+def documents(spark, many: int = 400):
+    """Made-up documents of three sources, with extra columns that say which document they belong to."""
+    rows = []
+    for i in range(many):
+        source = (None, "a", "b", "b")[i % 4]
+        rows.append((i if i % 50 else None, words(40 * i, 5 + i % 30), "en", source, *[f"{i}"] * 5, i, *[f"{i}"] * 5))
+    return spark.createDataFrame(rows, f"{SCHEMA}, lang string, source string, {EXTRA}")
+
+
+def whole_rows(docs, columns) -> Counter:
+    return Counter(tuple(r) for r in docs.select(*(f"`{c}`" for c in columns)).collect())
+
+
+def test_mix_takes_whole_documents_with_all_columns(spark):
+    docs = documents(spark)
+    given = whole_rows(docs, docs.columns)
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_to_weights(spark, docs, ""), "mixed")
+    taken = whole_rows(mixed, docs.columns)
+    assert taken.keys() <= given.keys() and max(taken.values()) <= corpus_pipeline.MOST_COPIES
+    sizes = Counter()
+    for (_, text, _, source, *_), n in taken.items():
+        sizes[source] += n * len(text.split())
+    total = sum(len(row[1].split()) for row in given)
+    own = {s: sum(len(row[1].split()) for row in given if row[3] == s) for s in ("a", "b", None)}
+    # weights 3, 1, 2 of one and a half times all words, and no source over twice its own
+    a = min(2 * own["a"], total * 1.5 * 3 / 6)
+    rest = total * 1.5 - a
+    none = min(2 * own[None], rest * 2 / 3)
+    for source, target in {"a": a, None: none, "b": rest - none}.items():
+        assert abs(sizes[source] - target) <= 40
+    (_, row) = corpus_pipeline._numbered(mixed)
+    assert mixed.select(row).distinct().count() == mixed.count()
+
+
+def test_shards_hold_all_documents_in_order(spark):
+    docs = documents(spark)
+    placed = corpus_pipeline.cut_into_shards(spark, docs, "")
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert whole_rows(placed, docs.columns) == whole_rows(docs, docs.columns)
+    slots = Counter((r.shard, r.slot) for r in placed.select("shard", "slot").collect())
+    sizes = Counter(shard for shard, _ in slots)
+    assert set(slots) == {(s, k) for s in range(24) for k in range(sizes[s])} and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_all_stages_keep_clean_documents_whole(spark, tmp_path):
+    docs = documents(spark)
+    copies = docs.where("size IN ('7', '9')").withColumn("doc_id", F.col("doc_id") + 10_000)
+    docs.union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("item", words(40 * 55, 12))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, 1) for i in range(1, 400)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*docs.columns, "shard", "slot"]
+    found, given = whole_rows(result, docs.columns), whole_rows(docs, docs.columns)
+    assert found.keys() <= given.keys()
+    leaks = {row for row in given if words(40 * 55, 12) in row[1]}
+    assert leaks and not leaks & found.keys()
+    assert len(found) > 0.5 * len(given)
