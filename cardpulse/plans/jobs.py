@@ -26,11 +26,15 @@ from cardpulse.streaming.landing import stage_feed
 from cardpulse.streaming.live_revenue import LiveRevenue
 
 
+#: Session setting with the path of an ingested month table; analytics then read it instead of the raw feed.
+MONTH_TABLE = "spark.cardpulse.monthTable"
+
+
 def _ctx(spark: SparkSession, data_dir: str, anchor: str | None = None, mode: str | None = None) -> JobContext:
     period = DEFAULT_PERIOD
     if anchor or mode:
         period = per.Period(anchor or DEFAULT_PERIOD.anchor, mode or DEFAULT_PERIOD.mode)
-    return JobContext(spark, data_dir, period)
+    return JobContext(spark, data_dir, period, spark.conf.get(MONTH_TABLE, None))
 
 
 # Scans and calendar -------------------------------------------------------
@@ -417,8 +421,9 @@ def failed_payment_losses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_share_shift_job(spark: SparkSession, data_dir: str, anchor: str = "2020-11", month_table: str | None = None) -> DataFrame:
     """Market share and customers of every merchant against the same months a year earlier.
 
-    Reads only the six months from ``month_table``; without one, the feed is ingested first.
+    Reads only the six months from ``month_table``, or the session's; without one, the feed is ingested first.
     """
+    month_table = month_table or spark.conf.get(MONTH_TABLE, None)
     if month_table is None:
         workspace(spark)
         base = fresh_path(spark, "transactions")

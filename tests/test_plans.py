@@ -62,3 +62,17 @@ def test_jobs_on_an_ingested_table_match_jobs_on_the_feed(spark, sf0001):
     a = sorted(tuple(r) for r in sales_ops.merchant_kpi_table(stored.slice()).collect())
     b = sorted(tuple(r) for r in sales_ops.merchant_kpi_table(from_feed.slice()).collect())
     assert a == b
+
+
+def test_jobs_read_the_month_table_of_the_session(spark, sf0001):
+    names = ("sales_summary", "closest_competitors", "market_share_shift", "available_periods")
+    base = tempfile.mkdtemp(prefix="stored-")
+    ingest.ingest_transactions(RawTables(spark, sf0001).feed(), f"{base}/t", f"{base}/q")
+    rows = lambda name, folder: sorted(map(str, getattr(jobs, f"{name}_job")(spark, folder).collect()))
+    expected = {name: rows(name, sf0001) for name in names}
+    spark.conf.set(jobs.MONTH_TABLE, f"{base}/t")
+    try:
+        # the folder without exports shows that no job reads the feed
+        assert {name: rows(name, base) for name in names} == expected
+    finally:
+        spark.conf.unset(jobs.MONTH_TABLE)
