@@ -7,18 +7,22 @@ line cannot be dated live in a separate quarantine table, raw text included.
 
 Writes go through Spark's ``rebalance`` hint: adaptive execution splits a
 month that is too large for one task and merges small ones, so file sizes stay
-even however skewed the months are. A merge first writes every new state to a
-staging folder, notes in the table that it is ready, and only then replaces the
-affected months. The next merge into a table first finishes one that was stopped
-half-way: it replaces the same months from the same staged copy again.
+even however skewed the months are.
+
+A merge leaves the month folders alone. It writes its rows to a folder of
+corrections, also by month, with a void for each stored row that they replace.
+``read_month_table`` puts both together, and ``compact_months`` folds the corrections
+into the months from time to time. A merge notes in the table when its rows are
+ready. The next merge into a table first finishes one that was stopped half-way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,9 +79,43 @@ def write_month_table(current: DataFrame, path: str) -> None:
     )
 
 
+# A void names a stored row by its id, arrival and month; its other columns are NULL.
+CORRECTION_SCHEMA = T.StructType([*CURRENT_SCHEMA.fields, T.StructField("is_void", T.BooleanType())])
+
+
+def corrections_path(table_path: str) -> str:
+    """Folder of the rows that merges added; the leading underscore hides it from scans of the months."""
+    return f"{table_path}/_corrections"
+
+
+def write_corrections(rows: DataFrame, path: str) -> None:
+    """Write one merge's rows and voids by month; doing so again replaces them."""
+    (
+        rows.hint("rebalance", "year", "month")
+        .sortWithinPartitions("year", "month", "id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("year", "month")
+        .parquet(path)
+    )
+
+
 def read_month_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored current rows; filters on ``year``/``month`` prune folders."""
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
+    """The stored current rows; filters on ``year``/``month`` prune folders.
+
+    Rows that merges added are among them, and rows that merges replaced are not.
+    The frame shows the merges that were complete when it was made.
+    """
+    rows = spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
+    if not path_exists(spark, corrections_path(path)):
+        return rows
+    corrections = spark.read.schema(CORRECTION_SCHEMA).parquet(corrections_path(path))
+    key = ["id", "year", "month", "received_at"]
+    voids = corrections.where("is_void").select(*[F.col(c).alias(f"void_{c}") for c in key])
+    replaced = F.col("received_at").eqNullSafe(F.col("void_received_at"))
+    for c in key[:3]:
+        replaced &= F.col(c) == F.col(f"void_{c}")
+    return rows.unionByName(corrections.where("NOT is_void").select(*CURRENT_COLUMNS)).join(voids, replaced, "left_anti")
 
 
 QUARANTINE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("id_range", T.LongType())])
@@ -104,50 +142,15 @@ def write_quarantine(lines: DataFrame, path: str) -> None:
     )
 
 
-# Ids per locator partition. Ids rise with time, so a batch of new lines
-# touches few ranges; each range holds up to ~4 million small rows.
+# Ids per quarantine partition, as a power of two. Ids rise with time, so a
+# batch of new lines touches few ranges.
 ID_RANGE_BITS = 22
-LOCATOR_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("id_range", T.LongType()),
-    ]
-)
-
-
-def locator_path(table_path: str) -> str:
-    """Folder of the table's id locator; the leading underscore hides it from table reads."""
-    return f"{table_path}/_ids"
 
 
 def id_range(col="id"):
     return F.shiftright(F.col(col) if isinstance(col, str) else col, ID_RANGE_BITS)
 
 
-def write_locator(rows: DataFrame, path: str) -> None:
-    """Write ``(id, year, month)`` entries partitioned by id range; only ranges present are replaced."""
-    (
-        rows.select("id", "year", "month")
-        .distinct()
-        .withColumn("id_range", id_range())
-        .repartition("id_range")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_range")
-        .parquet(path)
-    )
-
-
-def read_locator(spark: SparkSession, table_path: str) -> DataFrame:
-    """The id locator: every month folder that may hold each id (a superset after failures)."""
-    path = locator_path(table_path)
-    if not path_exists(spark, path):
-        write_locator(read_month_table(spark, table_path), path)
-    return spark.read.schema(LOCATOR_SCHEMA).parquet(path)
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same run (never an input path)."""
     jvm = spark.sparkContext._jvm
@@ -155,25 +158,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
-def compact_locator(spark: SparkSession, table_path: str) -> None:
-    """Rebuild the id locator from the table, dropping entries left by moves or stopped merges.
-
-    A maintenance job: it scans the table's ``id``, ``year`` and ``month``
-    columns once, stages the new locator, then replaces the old one.
-    """
-    stage = fresh_path(spark, "locator-stage")
-    write_locator(read_month_table(spark, table_path), stage)
-    (
-        spark.read.schema(LOCATOR_SCHEMA)
-        .parquet(stage)
-        .repartition("id_range")
-        .write.mode("overwrite")
-        .partitionBy("id_range")
-        .parquet(locator_path(table_path))
-    )
-    remove_own_folder(spark, stage)
-
-
 def month_filter(months: list[tuple[int, int]]):
     """Static partition filter for a list of (year, month)."""
     idx = sorted({y * 12 + m - 1 for y, m in months})
@@ -205,11 +189,15 @@ def _replace_all(write: Callable[[DataFrame, str], None], rows: DataFrame, path:
         spark.createDataFrame([], schema).drop(*by).write.mode("overwrite").parquet(part)
 
 
+def _clear_corrections(spark: SparkSession, table_path: str) -> None:
+    if path_exists(spark, corrections_path(table_path)):
+        write_corrections(spark.createDataFrame([], CORRECTION_SCHEMA), corrections_path(table_path))
+
+
 def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Deduplicate the feed to one latest line per id and store it.
 
-    Datable current rows go to the month table (one wide exchange on ``id``),
-    and their ``(id, year, month)`` to the table's id locator.
+    Datable current rows go to the month table (one wide exchange on ``id``).
     Ids whose latest line cannot be dated go, as raw lines, to the quarantine
     table; finding them needs only a narrow latest-arrival aggregate, so the
     feed is never copied whole a second time. What the folders held before is
@@ -219,7 +207,7 @@ def ingest_transactions(feed: DataFrame, table_path: str, quarantine_path: str)
     if path_exists(spark, f"{table_path}/_merge"):
         _note_ready(spark, table_path, [])
     _replace_all(write_month_table, current_transactions(feed), table_path, CURRENT_SCHEMA, ("year", "month"))
-    _replace_all(write_locator, read_month_table(spark, table_path), locator_path(table_path), LOCATOR_SCHEMA, ("id_range",))
+    _clear_corrections(spark, table_path)
     _replace_all(write_quarantine, quarantined_transactions(feed), quarantine_path, QUARANTINE_SCHEMA, ("id_range",))
 
 
@@ -233,39 +221,47 @@ def month_report(table: DataFrame) -> DataFrame:
     )
 
 
-CHANGE_COLUMNS = ["id", "is_new", "old_ts", "new_ts", "old_amt", "new_amt", "moved"]
+READY_SCHEMA = "stage string, months array<struct<year: int, month: int>>, ranges array<bigint>"
 
 
-def _same_row(a: str, b: str):
-    conds = [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in CURRENT_COLUMNS]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _note_ready(spark: SparkSession, table_path: str, rows: list[tuple]) -> None:
+    """Note the merge or compaction whose staged copy is complete; with no rows, that none is open."""
+    spark.createDataFrame(rows, READY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_merge")
 
 
-READY_SCHEMA = "stage string, months array<struct<year: int, month: int>>, ranges array<bigint>"
+def _noted(spark: SparkSession, table_path: str) -> list[tuple]:
+    if not path_exists(spark, f"{table_path}/_merge"):
+        return []
+    return [tuple(r) for r in spark.read.schema(READY_SCHEMA).parquet(f"{table_path}/_merge").collect()]
 
 
-def _note_ready(spark: SparkSession, table_path: str, rows: list[tuple]) -> None:
-    """Note the merge whose staged copy is complete; with no rows, that none is open."""
-    spark.createDataFrame(rows, READY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_merge")
+def _change_report(changed: DataFrame) -> DataFrame:
+    same_month = F.col("old.year").eqNullSafe(F.col("year")) & F.col("old.month").eqNullSafe(F.col("month"))
+    return changed.select(
+        "id",
+        F.col("old").isNull().alias("is_new"),
+        F.col("old.ts").alias("old_ts"),
+        F.col("ts").alias("new_ts"),
+        F.col("old.amt").alias("old_amt"),
+        F.col("amt").alias("new_amt"),
+        (F.col("old").isNotNull() & ~same_month).alias("moved"),
+    )
 
 
 def _apply_merge(
-    spark: SparkSession, merge: tuple, table_path: str, quarantine_path: str, after: Callable[[DataFrame, str], None] | None
+    spark: SparkSession,
+    stage: str,
+    ranges: list[int],
+    table_path: str,
+    quarantine_path: str,
+    after: Callable[[DataFrame, str], None] | None,
 ) -> DataFrame:
-    """Replace what a staged merge changes and return its report; doing so twice gives the same tables."""
-    stage, months, ranges = merge
-    write_locator(spark.read.schema(LOCATOR_SCHEMA).parquet(f"{stage}/ids"), locator_path(table_path))
-    staged_months = read_month_table(spark, f"{stage}/months")
-    write_month_table(staged_months, table_path)
-    present = {(r["year"], r["month"]) for r in staged_months.select("year", "month").distinct().collect()}
-    for year, month in months:
-        if (year, month) not in present:
-            spark.createDataFrame([], CURRENT_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
-                f"{table_path}/year={year}/month={month}"
-            )
+    """Add a staged merge to the tables and return its report; doing so twice gives the same tables."""
+    changed = spark.read.parquet(f"{stage}/changed")
+    added = changed.where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS, F.lit(False).alias("is_void"))
+    voids = changed.where(F.col("old").isNotNull()).select("id", "old.received_at", "old.year", "old.month", F.lit(True).alias("is_void"))
+    name = stage.rpartition("/")[2]
+    write_corrections(added.unionByName(voids, allowMissingColumns=True), f"{corrections_path(table_path)}/merge={name}")
     staged_quarantine = read_quarantine(spark, f"{stage}/quarantine")
     write_quarantine(staged_quarantine, quarantine_path)
     kept_ranges = {r[0] for r in staged_quarantine.select(id_range().alias("r")).distinct().collect()}
@@ -275,20 +271,74 @@ def _apply_merge(
             spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").parquet(
                 f"{quarantine_path}/id_range={rng}"
             )
-    changes = spark.read.parquet(f"{stage}/changes").select(*CHANGE_COLUMNS)
+    changes = _change_report(changed)
     if after:
         after(changes, stage)
     _note_ready(spark, table_path, [])
     return changes.where(F.col("new_ts").isNotNull())
 
 
+def _replace_months(spark: SparkSession, stage: str, months: list[tuple[int, int]], table_path: str) -> None:
+    """Put staged months in place of the stored ones and their corrections; doing so twice gives the same table."""
+    staged = read_month_table(spark, f"{stage}/months")
+    write_month_table(staged, table_path)
+    present = {(r["year"], r["month"]) for r in staged.select("year", "month").distinct().collect()}
+    for year, month in months:
+        if (year, month) not in present:
+            spark.createDataFrame([], CURRENT_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
+                f"{table_path}/year={year}/month={month}"
+            )
+    _clear_corrections(spark, table_path)
+    _note_ready(spark, table_path, [])
+
+
+def compact_months(spark: SparkSession, table_path: str) -> None:
+    """Fold the corrections into the months that they belong to; the table's rows stay the same.
+
+    A maintenance job for when many merges have slowed down reading. It rewrites only
+    months with corrections, and nothing should read the table meanwhile. If it is
+    stopped half-way, the next merge or compaction finishes it. While a stopped merge
+    waits to be finished, it does nothing.
+    """
+    for stage, months, _ in _noted(spark, table_path):
+        if not months:
+            return
+        _replace_months(spark, stage, months, table_path)
+    if not path_exists(spark, corrections_path(table_path)):
+        return
+    corrections = spark.read.schema(CORRECTION_SCHEMA).parquet(corrections_path(table_path))
+    months = [tuple(r) for r in corrections.select("year", "month").distinct().collect()]
+    if months:
+        stage = fresh_path(spark, "compaction")
+        read_month_table(spark, table_path).where(month_filter(months)).write.partitionBy("year", "month").parquet(f"{stage}/months")
+        _note_ready(spark, table_path, [(stage, months, [])])
+        _replace_months(spark, stage, months, table_path)
+        remove_own_folder(spark, stage)
+
+
 def finish_merge(
     spark: SparkSession, table_path: str, quarantine_path: str, after: Callable[[DataFrame, str], None] | None = None
 ) -> None:
-    """Complete a merge that was stopped after its staged copy was ready; otherwise do nothing."""
-    if path_exists(spark, f"{table_path}/_merge"):
-        for merge in spark.read.schema(READY_SCHEMA).parquet(f"{table_path}/_merge").collect():
-            _apply_merge(spark, tuple(merge), table_path, quarantine_path, after)
+    """Complete a merge or compaction that was stopped after its staged copy was ready; otherwise do nothing."""
+    for stage, months, ranges in _noted(spark, table_path):
+        if months:
+            _replace_months(spark, stage, months, table_path)
+        else:
+            _apply_merge(spark, stage, ranges, table_path, quarantine_path, after)
+
+
+#: Intervals of ids, at most, in which a merge looks for stored versions.
+LOOKUP_INTERVALS = 256
+
+
+def _around(ids: DataFrame) -> Column:
+    """A condition that holds for all ``ids`` and lets Parquet skip row groups that are far from any."""
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // LOOKUP_INTERVALS + 1
+    intervals = ids.groupBy(F.floor((F.col("id") - low) / width)).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return reduce(Column.__or__, [F.col("id").between(r["first"], r["last"]) for r in intervals.collect()])
 
 
 def merge_lines(
@@ -302,8 +352,8 @@ def merge_lines(
 
     For every id in ``lines`` the version with the latest ``received_at``
     among the stored row, the quarantined line and the new lines wins.
-    Months holding an old or a new version of a changed id are rewritten;
-    rows that change month move between partitions. Ids whose winning
+    New versions are written beside the months, so one very late line costs one
+    small file; rows that change month move between partitions. Ids whose winning
     version cannot be dated go to quarantine. Repeated lines change nothing.
 
     The result has one row per id whose stored row changed and that is dated
@@ -323,91 +373,31 @@ def merge_lines(
 
     incoming = typed_with_raw(lines)
     touched = incoming.select("id").distinct()
-    stored = read_month_table(spark, table_path)
-
-    # Find the months holding old versions through the locator: only the
-    # batch's id ranges of the locator and only those months of the table
-    # are read, never the whole table.
     ranges = sorted(r[0] for r in touched.select(id_range().alias("r")).distinct().collect())
     quarantined = read_quarantine(spark, quarantine_path, ranges)
-    locator = read_locator(spark, table_path)
-    old_locations = locator.where(F.col("id_range").isin(ranges)).join(touched, "id", "left_semi")
-    old_months = [(r["year"], r["month"]) for r in old_locations.select("year", "month").distinct().collect()]
-    old = stored.where(month_filter(old_months)).join(touched, "id", "left_semi")
+    old = read_month_table(spark, table_path).where(_around(touched)).join(touched, "id", "left_semi")
     old_raw = typed_with_raw(quarantined.join(touched, "id", "left_semi"))
+    # Stored rows carry no raw text; they are datable, so they never end up
+    # in quarantine, where the raw text is needed.
     candidates = (
         old.withColumns({c: F.lit(None).cast(FEED_SCHEMA[c].dataType) for c in ("date", "amount")})
         .select(*CURRENT_COLUMNS, "date", "amount")
         .unionByName(old_raw.select(*CURRENT_COLUMNS, "date", "amount"))
         .unionByName(incoming.select(*CURRENT_COLUMNS, "date", "amount"))
     )
-    # Stored rows carry no raw text; they are datable, so they never end up
-    # in quarantine, where the raw text is needed.
-    winners = latest_versions(candidates)
-
+    # Lines of one id with the same arrival are copies, so another arrival is a change.
+    before = old.select("id", F.struct("ts", "amt", "received_at", "year", "month").alias("old"))
+    is_change = F.col("old").isNull() | ~F.col("old.received_at").eqNullSafe(F.col("received_at"))
     stage = fresh_path(spark, "merge-stage")
-    old_one = latest_versions(old)
-    changes = (
-        winners.alias("n")
-        .join(old_one.alias("o"), F.col("n.id") == F.col("o.id"), "left")
-        .where(F.col("o.id").isNull() | ~_same_row("n", "o"))
-        .select(
-            F.col("n.id").alias("id"),
-            F.col("o.id").isNull().alias("is_new"),
-            F.col("o.ts").alias("old_ts"),
-            F.col("n.ts").alias("new_ts"),
-            F.col("o.amt").alias("old_amt"),
-            F.col("n.amt").alias("new_amt"),
-            (
-                F.col("o.id").isNotNull()
-                & ~(F.col("o.year").eqNullSafe(F.col("n.year")) & F.col("o.month").eqNullSafe(F.col("n.month")))
-            ).alias("moved"),
-            F.col("o.year").alias("old_year"),
-            F.col("o.month").alias("old_month"),
-            F.col("n.year").alias("new_year"),
-            F.col("n.month").alias("new_month"),
-        )
-    )
-    changes.write.mode("overwrite").parquet(f"{stage}/changes")
-    staged_changes = spark.read.parquet(f"{stage}/changes")
-
-    months = (
-        staged_changes.select(F.col("old_year").alias("year"), F.col("old_month").alias("month"))
-        .unionByName(staged_changes.select(F.col("new_year").alias("year"), F.col("new_month").alias("month")))
-        .where(F.col("year").isNotNull())
-        .distinct()
-    )
-    changed_ids = staged_changes.select("id")
-    month_list = [(r["year"], r["month"]) for r in months.collect()]
-    kept = stored.where(month_filter(month_list)).join(changed_ids, "id", "left_anti")
-    moved_in = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi").select(*CURRENT_COLUMNS)
-    new_content = kept.unionByName(moved_in)
-    new_content.select(*CURRENT_COLUMNS).write.mode("overwrite").partitionBy("year", "month").parquet(
-        f"{stage}/months"
-    )
+    latest_versions(candidates).join(before, "id", "left").where(is_change).write.parquet(f"{stage}/changed")
+
+    now_quarantined = spark.read.parquet(f"{stage}/changed").where(F.col("ts").isNull()).select(*RAW_COLUMNS)
     still_quarantined = quarantined.join(touched, "id", "left_anti")
-    now_quarantined = winners.where(F.col("ts").isNull()).select(*RAW_COLUMNS)
     write_quarantine(still_quarantined.unionByName(now_quarantined), f"{stage}/quarantine")
-    # The locator only gains entries (old and new locations both stay), so
-    # it never misses a month holding an id, even if this job stops half-way.
-    new_locations = winners.where(F.col("ts").isNotNull()).join(changed_ids, "id", "left_semi")
-    (
-        locator.where(F.col("id_range").isin(ranges))
-        .select("id", "year", "month")
-        .unionByName(new_locations.select("id", "year", "month"))
-        .withColumn("id_range", id_range())
-        .write.mode("overwrite")
-        .parquet(f"{stage}/ids")
-    )
-
-    merge = (stage, month_list, ranges)
-    _note_ready(spark, table_path, [merge])
-    changes = _apply_merge(spark, merge, table_path, quarantine_path, after)
-
-    # The staged copies were made by this merge and are applied now; the
-    # change report stays, as the returned frame reads it.
-    for part in ("months", "ids", "quarantine"):
-        remove_own_folder(spark, f"{stage}/{part}")
+    _note_ready(spark, table_path, [(stage, [], ranges)])
+    changes = _apply_merge(spark, stage, ranges, table_path, quarantine_path, after)
+    # The change report stays, as the returned frame reads it.
+    remove_own_folder(spark, f"{stage}/quarantine")
     return changes
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import money_sum, percent, ratio, year_month
+from cardpulse.operators.ranking import with_full_rank
 
 ONLINE_CITY = "ONLINE"
 
@@ -93,8 +94,7 @@ def merchant_kpi_table(tx: DataFrame) -> DataFrame:
     go to the smaller merchant id. No limit.
     """
     agg = _with_per_buyer(tx.groupBy("mcc", "merchant_id").agg(*_kpi_columns(F.count("amt"))))
-    order = Window.partitionBy("mcc").orderBy(F.col("revenue").desc(), F.col("merchant_id").asc())
-    return agg.withColumn("rank", F.row_number().over(order)).select(
+    return with_full_rank(agg, "mcc", [F.col("revenue").desc(), F.col("merchant_id").asc()]).select(
         "mcc", "merchant_id", "rank", "revenue", "txn_count", "avg_ticket", "buyers", "txn_per_buyer"
     )
 

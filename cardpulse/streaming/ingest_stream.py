@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators.ingest import merge_lines, read_month_table
+from cardpulse.operators.ingest import compact_months, merge_lines, read_month_table
 from cardpulse.streaming.landing import read_landing_stream
 
 
@@ -15,6 +15,7 @@ def run_ingest_stream(
 
     Progress lives in ``checkpoint``: a restart continues with unprocessed
     files only, and a batch replayed after a failure merges to the same rows.
+    At the end, the corrections of all batches are folded into the months.
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
@@ -28,6 +29,7 @@ def run_ingest_stream(
         .start()
     )
     query.awaitTermination()
+    compact_months(spark, table_path)
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -107,26 +108,32 @@ def test_kpi_history_refreshes_only_changed_anchors(spark, sf0001):
     assert rows(refreshed.withColumn("anchor", F.col("anchor").cast("string"))) == rows(full)
 
 
-def test_locator_covers_every_stored_row(spark, sf0001):
+def test_a_very_late_line_leaves_all_month_files_alone(spark, sf0001):
     feed = RawTables(spark, sf0001).feed()
-    base = tempfile.mkdtemp(prefix="locator-")
-    cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
-    ingest.ingest_transactions(feed.where(F.col("received_at") < cut), f"{base}/t", f"{base}/q")
-    ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
-    stored = ingest.read_month_table(spark, f"{base}/t").select("id", "year", "month")
-    located = ingest.read_locator(spark, f"{base}/t").select("id", "year", "month")
-    assert stored.join(located, ["id", "year", "month"], "left_anti").count() == 0
-    # The locator folder is hidden from table reads.
-    assert "id_range" not in ingest.read_month_table(spark, f"{base}/t").columns
-
-
-def test_compacted_locator_matches_the_table(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="late-")
+    ingest.ingest_transactions(feed, f"{base}/t", f"{base}/q")
+    months = lambda: {str(f): f.stat().st_mtime_ns for f in Path(f"{base}/t").glob("year=*/month=*/*.parquet")}
+    before = months()
+    oldest = current_transactions(feed).orderBy("ts", "id").first()
+    late = feed.where(F.col("id") == oldest["id"]).limit(1)
+    late = late.withColumns({"amount": F.lit("$1.25"), "received_at": F.lit("2099-01-01").cast("timestamp_ntz")})
+    changes = ingest.merge_lines(spark, late, f"{base}/t", f"{base}/q").collect()
+    assert [(r["id"], str(r["new_amt"]), r["moved"]) for r in changes] == [(oldest["id"], "1.25", False)]
+    assert months() == before
+    expected = _rows(current_transactions(feed.unionByName(late)))
+    assert _rows(ingest.read_month_table(spark, f"{base}/t")) == expected
+    ingest.compact_months(spark, f"{base}/t")
+    rewritten = {Path(f).parent.name for f, t in before.items() if months().get(f) != t}
+    assert rewritten == {f"month={oldest['month']}"}
+    assert _rows(ingest.read_month_table(spark, f"{base}/t")) == expected
+
+
+def test_periods_prune_corrections_too(spark, sf0001):
     feed = RawTables(spark, sf0001).feed()
-    base = tempfile.mkdtemp(prefix="compact-")
+    base = tempfile.mkdtemp(prefix="late-")
     cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
     ingest.ingest_transactions(feed.where(F.col("received_at") < cut), f"{base}/t", f"{base}/q")
     ingest.merge_lines(spark, feed.where(F.col("received_at") >= cut), f"{base}/t", f"{base}/q")
-    ingest.compact_locator(spark, f"{base}/t")
-    stored = sorted(tuple(r) for r in ingest.read_month_table(spark, f"{base}/t").select("id", "year", "month").collect())
-    located = sorted(tuple(r) for r in ingest.read_locator(spark, f"{base}/t").select("id", "year", "month").collect())
-    assert stored == located
+    period = ingest.read_month_table(spark, f"{base}/t").where(ingest.month_filter([(2020, 3)]))
+    scans = period._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1:]
+    assert len(scans) >= 3 and all("year" in scan.split("PushedFilters")[0] for scan in scans)

@@ -41,7 +41,7 @@ def first_and_second(spark):
     return first, second
 
 
-@pytest.mark.parametrize("step", ["write_locator", "write_month_table", "write_quarantine", "after"])
+@pytest.mark.parametrize("step", ["write_corrections", "write_quarantine", "after"])
 def test_next_merge_finishes_a_stopped_one(spark, tmp_path, monkeypatch, step):
     first, second = first_and_second(spark)
     table, quarantine = f"{tmp_path}/t", f"{tmp_path}/q"
@@ -74,6 +74,33 @@ def test_next_merge_finishes_a_stopped_one(spark, tmp_path, monkeypatch, step):
     assert ingest.read_quarantine(spark, quarantine).count() == 0
 
 
+@pytest.mark.parametrize("step", ["write_month_table", "_clear_corrections"])
+@pytest.mark.parametrize("next_job", ["merge", "compaction"])
+def test_a_stopped_compaction_is_finished(spark, tmp_path, monkeypatch, step, next_job):
+    first, second = first_and_second(spark)
+    table, quarantine = f"{tmp_path}/t", f"{tmp_path}/q"
+    ingest.ingest_transactions(first, table, quarantine)
+    ingest.merge_lines(spark, second, table, quarantine)
+    # the only row that January has left moves as well, so its folder must end up empty
+    moved = lines(spark, (3, "2020-02-20 10:00", "$7.00", dt.datetime(2020, 2, 21)))
+    ingest.merge_lines(spark, moved, table, quarantine)
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, step, stop)
+        with pytest.raises(Stopped):
+            ingest.compact_months(spark, table)
+    if next_job == "merge":
+        assert ingest.merge_lines(spark, second, table, quarantine).count() == 0
+    else:
+        ingest.compact_months(spark, table)
+    stored = sorted((r.id, r.month, r.amt) for r in ingest.read_month_table(spark, table).collect())
+    assert stored == [(1, 2, 12), (2, 2, 5), (3, 2, 7), (4, 2, 8), (5, 2, 9)]
+    assert spark.read.schema(ingest.CURRENT_SCHEMA).parquet(table).count() == 5
+
+
 def test_replayed_batch_refreshes_live_revenue(spark, tmp_path, monkeypatch):
     first, second = first_and_second(spark)
     live = LiveRevenue(str(tmp_path))

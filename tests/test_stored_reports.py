@@ -88,13 +88,13 @@ def test_stopped_refresh_is_finished_with_the_old_values(spark, tmp_path, monkey
 
 def test_second_ingest_replaces_the_first(spark, tmp_path):
     path = f"{tmp_path}/a store"
-    first, _ = first_and_second(spark)
+    first, second = first_and_second(spark)
     ingest.ingest_transactions(first, f"{path}/t", f"{path}/q")
+    ingest.merge_lines(spark, second, f"{path}/t", f"{path}/q")
     moved = lines(spark, (2, "2020-01-03 10:00", "$5.00", dt.datetime(2020, 2, 5)))
     ingest.ingest_transactions(moved, f"{path}/t", f"{path}/q")
     assert [(r.id, r.month) for r in ingest.read_month_table(spark, f"{path}/t").collect()] == [(2, 1)]
     assert ingest.read_quarantine(spark, f"{path}/q").count() == 0
-    assert [(r.id, r.month) for r in ingest.read_locator(spark, f"{path}/t").collect()] == [(2, 1)]
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
