@@ -75,7 +75,8 @@ def shard_by_metadata(docs: DataFrame, shards: int, size: Column) -> DataFrame:
     parts = rows.groupBy(F.col("__cell").alias("c"), F.col("__part").alias("p")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("c").orderBy("p")) - F.col("n")
     rows = rows.join(parts.select("c", "p", before.alias("__before")), (F.col("__cell") == F.col("c")) & (F.col("__part") == F.col("p")))
-    place = F.row_number().over(Window.partitionBy("__cell", "__part").orderBy("__hash", "doc_id")) - 1
+    # parts are runs of the unsigned hash, so within them that order holds too and cuts change nothing
+    place = F.row_number().over(Window.partitionBy("__cell", "__part").orderBy(F.col("__hash") < 0, "__hash", "doc_id")) - 1
     place = F.col("__start") + F.col("__before") + place
     rows = rows.withColumn("__place", place)
     shard = F.expr(f"cast(__place * {shards} div __all as int)")
