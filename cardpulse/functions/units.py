@@ -36,11 +36,9 @@ def cell_unit(cell: Column) -> Column:
     """The unit of a cell, or NULL: NULL cells, date-like cells and cells without a digit have none."""
     text = strip_space(cell)
     before = F.regexp_extract(text, UNIT_CELL, 1)
-    after = F.regexp_extract(text, UNIT_CELL, 2)
-    unit = F.when(before != "", before).when(after != "", after)
-    return F.when(
-        cell.isNotNull() & ~is_date_like(cell) & text.rlike(r"\d") & text.rlike(UNIT_CELL), unit
-    )
+    unit = F.when(before != "", before).otherwise(F.regexp_extract(text, UNIT_CELL, 2))
+    # this test alone settles most cells; date-like ones hold no character of a unit
+    return F.when(text.rlike(UNIT_CELL) & text.rlike(r"\d"), F.nullif(unit, F.lit("")))
 
 
 def strip_unit(cell: Column) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import year_month
 
-# HyperLogLog++ relative standard deviation: 1% keeps estimates well inside a
-# 5% error bound while each group's sketch stays a few kilobytes.
-BUYER_SKETCH_RSD = 0.01
+# Two to this power registers: a standard error of 0.65%. A sketch grows with the
+# buyers it has seen, so the many small merchants cost a few bytes each.
+BUYER_SKETCH_LOG2 = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -22,7 +22,7 @@ def approx_distinct_buyers(current: DataFrame) -> DataFrame:
     sends one sketch per partition instead of its clients.
     """
     return current.groupBy("merchant_id", year_month(F.col("ts")).alias("year_month")).agg(
-        F.approx_count_distinct("client_id", BUYER_SKETCH_RSD).alias("buyers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", BUYER_SKETCH_LOG2)).alias("buyers_est"),
         F.count(F.lit(1)).alias("txn_count"),
     )
 

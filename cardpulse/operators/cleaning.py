@@ -1,7 +1,7 @@
 """Cleaning of raw exports whose numeric columns carry units (``$14.57``).
 
-Every column is profiled as text in a single pass over the table: cells are
-unpivoted to ``(column, value)``, reduced to distinct ``(column, unit)`` pairs
+Every column is profiled as text in a single pass over the table: the cells that
+have a unit become ``(column, unit)`` rows, which are reduced to distinct pairs
 in a distributed aggregation, and only then gathered per column. A column with
 exactly one unit is converted to doubles; text that does not convert is kept
 in ``<column>_unparsed``. Columns with several units are reported and left
@@ -26,9 +26,9 @@ def as_text(table: DataFrame) -> DataFrame:
     return table.select(*[F.col(c).cast("string").alias(c) for c in table.columns])
 
 
-# Column types whose text form can never carry a unit: integers print as
-# digits, and timestamps, dates and booleans never match the unit pattern.
-_UNITLESS_TYPES = (T.IntegralType, T.TimestampType, T.TimestampNTZType, T.DateType, T.BooleanType)
+# Column types whose text form can never carry a unit: numbers print as digits,
+# at most with an exponent in the middle, and the others never match the unit pattern.
+_UNITLESS_TYPES = (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType, T.BooleanType)
 
 
 def profile_units(table: DataFrame) -> DataFrame:
@@ -40,14 +40,9 @@ def profile_units(table: DataFrame) -> DataFrame:
     """
     scanned = [f.name for f in table.schema.fields if not isinstance(f.dataType, _UNITLESS_TYPES)]
     text = as_text(table.select(*scanned)) if scanned else table.limit(0).select(F.lit("").alias("_none"))
-    cells = text.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text.columns])
-        ).alias("cell")
-    ).select("cell.*")
-    units = cells.select("column_name", cell_unit(F.col("value")).alias("unit")).where(
-        F.col("unit").isNotNull()
-    ).distinct()
+    # most cells have no unit and never become a row
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), cell_unit(F.col(c)).alias("unit")) for c in text.columns])
+    units = text.select(F.inline(F.filter(cells, lambda cell: cell["unit"].isNotNull()))).distinct()
     per_column = units.groupBy("column_name").agg(F.array_sort(F.collect_list("unit")).alias("_units"))
     names = table.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(table.columns)], "column_name string, _pos int"

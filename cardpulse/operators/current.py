@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardpulse.functions.parsing import parse_amount, purchase_time, year_month
 from cardpulse.schema import CURRENT_COLUMNS
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def with_calendar(feed: DataFrame) -> DataFrame:
     """Purchase time and calendar parts of every distinct feed line.
@@ -24,12 +27,13 @@ def with_calendar(feed: DataFrame) -> DataFrame:
     One row per distinct ``(id, received_at)``: ``ts`` (NULL when the text fits
     no accepted layout), ``year``, ``month`` and the ``yyyy-MM`` key.
     """
-    lines = feed.select("id", "received_at", "date").dropDuplicates(["id", "received_at"])
-    ts = purchase_time(F.col("date"))
+    # copies agree in every column, so the whole row can be the key of a hash aggregate
+    lines = feed.select("id", "received_at", purchase_time(F.col("date")).alias("ts")).distinct()
+    ts = F.col("ts")
     return lines.select(
         "id",
         "received_at",
-        ts.alias("ts"),
+        ts,
         F.year(ts).alias("year"),
         F.month(ts).alias("month"),
         year_month(ts).alias("year_month"),
@@ -61,8 +65,13 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     each map task and never reaches one reducer whole. Works on raw or typed
     lines; the output keeps the input's columns, and callers should project
     to the columns they need first (the struct is opaque to column pruning).
+
+    Columns of fixed width are aggregated one by one, which Spark does in a hash
+    table; with text among them it has to sort the lines by id.
     """
     others = [c for c in lines.columns if c != "id"]
+    if all(isinstance(lines.schema[c].dataType, _FIXED_WIDTH) for c in others):
+        return lines.groupBy("id").agg(*[F.max_by(c, "received_at").alias(c) for c in others]).select(*lines.columns)
     latest = lines.groupBy("id").agg(F.max_by(F.struct(*others), F.col("received_at")).alias("_v"))
     return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in others]).select(*lines.columns)
 

@@ -1,15 +1,12 @@
 """Forecasts of an industry's revenue and of a customer's spend, from their monthly history.
 
-For industries, a least-squares trend line is fitted per industry over all its months with
-revenue (built-in ``regr_slope``/``regr_intercept`` aggregates, so the fit is
-one distributed aggregation) and evaluated for the month after the last one
-that any industry has. Months without rows are treated as absent, as in the
-growth figures; the number of months used is reported.
+Both try several simple ways on months that are known already and use the one that
+did best there. All fits are built-in aggregates over monthly sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.parsing import money_sum, month_index
@@ -19,6 +16,10 @@ from cardpulse.session import workspace
 #: Months of history that a customer's average may be taken over; None is all since its first purchase.
 SPANS = (3, 6, 12, 24, None)
 QUARTER = 3
+#: Months of history that an industry's average or trend may be taken over; None is all.
+TREND_MONTHS = (3, 6, 12, 24, None)
+#: Months before a forecast on which the ways to forecast are compared.
+TRIALS = 6
 
 
 def _month_text(idx):
@@ -26,34 +27,59 @@ def _month_text(idx):
 
 
 def industry_revenue_forecast(current: DataFrame) -> DataFrame:
-    """``(mcc, last_month, forecast_month, months_used, slope, forecast_revenue)``."""
-    monthly = current.groupBy("mcc", month_index(F.col("year"), F.col("month")).alias("m")).agg(
-        money_sum("amt").alias("revenue")
-    )
-    y = F.col("revenue").cast("double")
-    x = F.col("m").cast("double")
-    fit = monthly.groupBy("mcc").agg(
-        F.max("m").alias("_last"),
-        F.count(F.lit(1)).alias("months_used"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-        F.avg(y).alias("_mean"),
-    )
-    # One row per industry, so a window over all of them is small.
-    fit = fit.withColumn("_next", F.max("_last").over(Window.partitionBy()) + 1)
-    nxt = F.col("_next")
-    forecast = F.when(
-        F.col("slope").isNull(), F.col("_mean")
-    ).otherwise(F.col("_intercept") + F.col("slope") * nxt.cast("double"))
-
-    return fit.select(
-        "mcc",
-        _month_text(F.col("_last")).alias("last_month"),
-        _month_text(nxt).alias("forecast_month"),
-        "months_used",
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
-        F.round(forecast, 2).alias("forecast_revenue"),
-    )
+    """Next month's revenue of every industry, and the same for the last month, with what came true.
+
+    A forecast is the average of an industry's latest months or the trend through them.
+    Which of the two, and over how many months, is learned from the ``TRIALS`` months
+    before the forecast: the way that would have foretold them with the least error in
+    total. Nothing from the forecast month or later is used, so the last month shows how
+    good the forecasts are.
+
+    A last month without purchases on its last day is unfinished: it is left out and
+    forecast itself. Months without sales count as zero from an industry's first month
+    on. ``slope`` is the trend's change per month, 0 for an average. Every industry with
+    sales before a month has a row for it; an empty history gives an empty result.
+    """
+    workspace(current.sparkSession)
+    month = month_index(F.col("year"), F.col("month")).alias("m")
+    sales = current.groupBy("mcc", month).agg(money_sum("amt").alias("revenue"), F.max("ts").alias("latest")).checkpoint()
+    newest = sales.agg(F.max("m").alias("m"), F.max("latest").alias("t"))
+    last, finished = newest.select("m", F.to_date("t") == F.last_day("t")).first()
+    last = (last or 0) - (not finished)
+    known = sales.where(F.col("m") <= last)
+    every = known.groupBy("mcc").agg(F.min("m").alias("first")).select("mcc", F.explode(F.sequence("first", F.lit(last))).alias("m"))
+    monthly = every.join(known, ["mcc", "m"], "left").select("mcc", "m", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+
+    # each month serves all forecasts of later months, and its own as the truth
+    targets = F.sequence(F.greatest("m", F.lit(last - TRIALS)), F.lit(last + 1))
+    seen = monthly.withColumn("target", F.explode(targets))
+    age, fits = F.col("target") - F.col("m"), []
+    for i, span in enumerate(TREND_MONTHS):
+        used = (age > 0) if span is None else age.between(1, span)
+        y, x = F.when(used, F.col("revenue")), -age.cast("double")
+        fits += [F.avg(y).alias(f"mean_{i}"), F.count(y).alias(f"months_{i}"), F.regr_slope(y, x).alias(f"slope_{i}"), F.regr_intercept(y, x).alias(f"trend_{i}")]
+    tried = seen.groupBy("mcc", "target").agg(F.max(F.when(age == 0, F.col("revenue"))).alias("actual"), *fits).where("months_0 > 0").checkpoint()
+
+    ways = [(i, kind) for i in range(len(TREND_MONTHS)) for kind in ("mean", "trend")]
+    estimate = {(i, kind): F.coalesce(F.col(f"{kind}_{i}"), F.col(f"mean_{i}")) for i, kind in ways}
+    misses = tried.where("actual IS NOT NULL").groupBy("target").agg(*[F.sum(F.abs(estimate[w] - F.col("actual"))) for w in ways])
+    errors = {row[0]: row[1:] for row in misses.collect()}  # a row for each of the few months tried
+    out = []
+    for target in (last, last + 1):
+        past = [e for t, e in errors.items() if target - TRIALS <= t < target]
+        i, kind = min(ways, key=lambda w: sum(e[ways.index(w)] for e in past))
+        slope = F.coalesce(F.col(f"slope_{i}"), F.lit(0.0)) if kind == "trend" else F.lit(0.0)
+        out.append(
+            tried.where(F.col("target") == target).select(
+                "mcc",
+                _month_text(F.col("target")).alias("forecast_month"),
+                F.col(f"months_{i}").alias("months_used"),
+                slope.alias("slope"),
+                F.round(estimate[i, kind], 2).alias("forecast_revenue"),
+                F.round("actual", 2).alias("actual_revenue"),
+            )
+        )
+    return out[0].union(out[1])
 
 
 def _expected_spend(monthly: DataFrame, start: int) -> DataFrame:

@@ -620,8 +620,8 @@ def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-month revenue forecast per industry from its monthly trend."""
-    return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current(["mcc", "year", "month", "amt"]))
+    """Next month's revenue per industry, with the last month as a test."""
+    return forecast.industry_revenue_forecast(_ctx(spark, data_dir).current(["mcc", "year", "month", "ts", "amt"]))
 
 
 def customer_value_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.current import current_transactions
 from cardpulse.plans import jobs
+from cardpulse.plans.context import JobContext
 from cardpulse.sources.raw import RawTables
 
 TYPE_GROUPS = {"debit": "Debit", "credit": "Credit", "prepaid": "Prepaid", "debit (prepaid)": "Prepaid"}
@@ -125,3 +126,30 @@ def test_segments_are_a_k_means_fixed_point(spark, sf0001):
     for cid, seg in segments.items():
         dists = {s: float(np.sum((vectors[cid] - c) ** 2)) for s, c in centres.items()}
         assert dists[seg] <= min(dists.values()) + 1e-9
+
+
+def test_income_position_equals_a_plain_count(spark, sf001):
+    """Places each mean income on the bar of its buyers' classes, from the buyers' incomes alone."""
+    ctx = JobContext(spark, sf001)
+    text = {r["id"]: r["per_capita_income"] for r in ctx.holders().collect()}
+    incomes = {i: None if t is None else int(re.sub(r"[^\d-]", "", t)) for i, t in text.items()}
+    buyers = defaultdict(set)
+    for r in ctx.slice().select("mcc", "client_id").collect():
+        if r["client_id"] in incomes:
+            buyers[r["mcc"]].add(r["client_id"])
+    tops = [14_999, 29_999, 49_999, 84_999, 149_999, 499_999, 99_999_999]
+    bottoms = [0] + [top + 1 for top in tops[:-1]]
+    got = {r["mcc"]: r for r in jobs.income_position_job(spark, sf001).collect()}
+    assert got.keys() == buyers.keys()
+    for mcc, clients in buyers.items():
+        known = [incomes[c] for c in clients if incomes[c] is not None]
+        mean = sum(known) * 100 // len(known) / 100 if known else None
+        place = lambda v: next((i for i in range(7) if v is not None and bottoms[i] <= v <= tops[i]), None)
+        classes = [place(v) for v in known]
+        own, position = place(mean), 0.0
+        if own is not None:
+            classified = sum(c is not None for c in classes)
+            share = lambda i: 100 * classes.count(i) / classified
+            position = sum(share(i) for i in range(own)) + (mean - bottoms[own]) / (tops[own] - bottoms[own]) * share(own)
+        assert (got[mcc]["avg_income"], got[mcc]["class_idx"]) == (mean, own), mcc
+        assert abs(got[mcc]["position_pct"] - position) < 1e-6, mcc

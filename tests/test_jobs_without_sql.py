@@ -6,7 +6,6 @@ import json
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from cardpulse.operators.current import current_transactions
@@ -46,25 +45,6 @@ def test_approx_ticket_quantiles_within_rank_bound(spark, sf001):
             assert any(abs(r - q * n) <= slack for r in ranks) or (min(ranks) <= q * n + slack and max(ranks) >= q * n - slack)
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    got = {r["mcc"]: r for r in jobs.industry_revenue_forecast_job(spark, sf001).collect()}
-    cur = current_transactions(RawTables(spark, sf001).feed())
-    monthly = defaultdict(dict)
-    for r in cur.groupBy("mcc", "year", "month").agg(F.sum("amt").alias("rev")).collect():
-        monthly[r["mcc"]][r["year"] * 12 + r["month"] - 1] = float(r["rev"] or 0)
-    following = max(month for series in monthly.values() for month in series) + 1
-    for mcc, series in monthly.items():
-        months = sorted(series)
-        y = np.array([series[m] for m in months])
-        x = np.array(months, dtype=float)
-        if len(months) >= 2:
-            slope, intercept = np.polyfit(x, y, 1)
-            expected = intercept + slope * following
-        else:
-            expected = y.mean()
-        assert abs(got[mcc]["forecast_revenue"] - expected) <= 0.01 + 1e-6 * abs(expected), mcc
-
-
 def _german(value, suffix=""):
     if value is None:
         return "n/a"
