@@ -49,10 +49,18 @@ def stage_feed(feed: DataFrame, landing_dir: str, chunks: int = 4, first: int =
     return total
 
 
-def read_landing_stream(spark, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream with the feed's declared schema."""
+#: Parquet bytes that one micro-batch takes at most. Every batch pays for a merge, however few lines it has.
+BATCH_BYTES = 16 << 30
+
+
+def read_landing_stream(spark, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The landing folder as a stream with the feed's declared schema.
+
+    A batch takes all files that wait, up to ``batch_bytes``. So the number of merges
+    depends on how much has landed, not on the number of files it was written to.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing_dir)
     )
