@@ -7,9 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardpulse.llm import isolation_forest
 from cardpulse.llm.hilbert_shards import curve_cells, shard_by_metadata
 from cardpulse.llm.isolation_forest import IsolationForest, best_threshold, fit_forest, judge_by_rules
 from cardpulse.llm.quality_model import score_quality
@@ -126,6 +128,19 @@ def test_rules_without_labels_only_apply_the_base_rules(labelled):
     assert judge_by_rules(docs.limit(0), labels).count() == 0
 
 
+def test_every_label_counts_for_forest_and_threshold(spark):
+    """Of 30,000 rows the threshold loses no more good ones than allowed; numbers made up for the test."""
+    rng = np.random.default_rng(4)
+    good = np.arange(30_000) % 10 > 0
+    rows = np.where(good[:, None], rng.normal(size=(30_000, 6)), rng.normal(7, 1, size=(30_000, 6)))
+    names = [f"x{c}" for c in isolation_forest._COLUMNS]
+    table = pa.table({"doc_id": np.arange(30_000), "good": good} | dict(zip(names, rows.T.copy())))
+    forest, threshold = isolation_forest.fit_on_all(spark.createDataFrame(table), lost=0.002)
+    dropped = forest.scores(rows) >= threshold
+    assert dropped[good].sum() <= 0.002 * good.sum()
+    assert dropped[~good].mean() > 0.95
+
+
 def test_forest_isolates_what_stands_apart():
     rng = np.random.default_rng(1)
     usual, apart = rng.normal(size=(500, 3)), np.full((3, 3), 9.0)
