@@ -75,10 +75,9 @@ class LiveRevenue:
 
     # -- batch logic ---------------------------------------------------------
 
-    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Counted and late lines of a batch; undatable lines are ignored."""
-        ts = purchase_time(F.col("date"))
-        dated = batch.withColumn("_ts", ts).where(F.col("_ts").isNotNull())
+    def split(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Counted and late lines of a batch with its purchase times ``_ts``; undatable lines are ignored."""
+        dated = parsed.where(F.col("_ts").isNotNull())
         limit = F.col("_ts") + F.make_dt_interval(F.lit(self.allowed_lateness_days))
         counted = dated.where(F.col("received_at") <= limit).drop("_ts")
         late = dated.where(F.col("received_at") > limit).select(
@@ -94,10 +93,15 @@ class LiveRevenue:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        counted, late = self.split(batch)
-        self._append_late(spark, late)
-        merge_lines(spark, counted, self.counted, self.counted_quarantine, after=self._refresh_changed)
-        self._advance_watermark(spark, batch)
+        # Late lines, counted lines and the watermark are all taken from the batch: read and date it once.
+        parsed = batch.withColumn("_ts", purchase_time(F.col("date"))).persist()
+        try:
+            counted, late = self.split(parsed)
+            self._append_late(spark, late)
+            merge_lines(spark, counted, self.counted, self.counted_quarantine, after=self._refresh_changed)
+            self._advance_watermark(spark, parsed)
+        finally:
+            parsed.unpersist()
 
     def _refresh_changed(self, changes: DataFrame, folder: str) -> None:
         months = changed_months(changes)
