@@ -127,17 +127,24 @@ class LiveRevenue:
                 .select("id", "received_at")
             )
             fresh = fresh.join(seen, ["id", "received_at"], "left_anti")
-        fresh.write.mode("append").partitionBy("arrival_month").parquet(self.late)
+        fresh.hint("rebalance", "arrival_month").write.mode("append").partitionBy("arrival_month").parquet(self.late)
 
     def _refresh(self, spark: SparkSession, months: list[tuple[int, int]]) -> None:
         """Re-aggregate the changed purchase months (a partition-pruned read of the counted lines)."""
         rows = read_month_table(spark, self.counted).where(month_filter(months))
-        touched = rows.withColumn("year_month", year_month(F.col("ts")))
+        touched = rows.select("merchant_id", "mcc", "ts", "amt", "merchant_city", year_month(F.col("ts")).alias("year_month")).persist()
+        try:
+            self._replace_results(touched)
+        finally:
+            touched.unpersist()
+
+    def _replace_results(self, touched: DataFrame) -> None:
         monthly = touched.groupBy("merchant_id", "year_month").agg(
             money_sum("amt").alias("revenue"), F.count(F.lit(1)).alias("txn_count")
         )
         (
-            monthly.write.mode("overwrite")
+            monthly.hint("rebalance", "year_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year_month")
             .parquet(self.monthly)
@@ -148,7 +155,8 @@ class LiveRevenue:
             F.count_if(is_online()).alias("online_count"),
         )
         (
-            daily.write.mode("overwrite")
+            daily.hint("rebalance", "year_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year_month")
             .parquet(self.daily)
