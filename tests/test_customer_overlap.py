@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators import cohorts, competitors, cube, ingest, market
 from cardpulse.operators.periods import Period
+from cardpulse.plans import reports
 from cardpulse.plans.context import JobContext
 
 
@@ -72,6 +73,25 @@ def test_cube_adds_up(sales):
     assert sum(r.txn_count for k, r in found.items() if k[0] is None and k[1] is None and k[2] is not None) == pdf.merchant_state.notna().sum()
 
 
+def test_kpi_history_keeps_sums_and_no_clients(sales, monkeypatch):
+    kept, checkpoint = [], type(sales).checkpoint
+    monkeypatch.setattr(type(sales), "checkpoint", lambda self, eager=True: kept.append(checkpoint(self, eager)) or kept[-1])
+    # clients that pause for up to a year
+    rows = sales.where("client_id = 1 OR (month + client_id) % 4 = 0 OR year = 2020 AND client_id > 50")
+    found = {(r.anchor, r.mcc): r for r in reports.industry_kpis_history(rows).collect()}
+    # whatever the number of clients: an industry and month has a row for each of 3 x 3 distances to the last purchases
+    assert kept and all(k.groupBy("mcc", "m_idx").count().where("count > 9").isEmpty() and "client_id" not in k.columns for k in kept)
+    pdf = rows.toPandas().assign(m=lambda d: d.year * 12 + d.month - 1)
+    expected = {}
+    for anchor in pdf.m.unique():
+        period = pdf[pdf.m.between(anchor - 2, anchor)]
+        average = float(sum(period.amt.dropna())) / period.client_id.nunique()
+        for mcc, group in period.groupby("mcc"):
+            buyers, revenue = group.client_id.nunique(), sum(group.amt.dropna())
+            expected[f"{anchor // 12:04d}-{anchor % 12 + 1:02d}", mcc] = (buyers, revenue, pytest.approx(100 * float(revenue) / buyers / average))
+    assert {k: (r.buyers, r.revenue, r.spend_share_pct) for k, r in found.items()} == expected
+
+
 def test_cohorts_start_complete_and_add_up(sales):
     rows = cohorts.cohort_lifetime_value(sales).collect()
     assert all(r.active_buyers == r.cohort_size and r.retained_pct == 100 for r in rows if r.age_months == 0)
