@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,21 @@ def test_cube_adds_up(sales):
     assert sum(r.txn_count for k, r in found.items() if k[0] is None and k[1] is None and k[2] is not None) == pdf.merchant_state.notna().sum()
 
 
+def test_cube_counts_everyone_once_in_each_subset(sales):
+    pdf = sales.toPandas().assign(year_month=lambda d: d.ts.dt.strftime("%Y-%m"))
+    rows = cube.sales_cube(sales)
+    expected = {(None, None, None): (pdf.client_id.nunique(), pdf.merchant_id.nunique())}
+    for n in (1, 2, 3):
+        for kept in combinations(cube.DIMENSIONS, n):
+            for key, group in pdf.groupby(list(kept)):
+                named = dict(zip(kept, key))
+                expected[tuple(named.get(d) for d in cube.DIMENSIONS)] = (group.client_id.nunique(), group.merchant_id.nunique())
+    assert {(r.year_month, r.mcc, r.merchant_state): (r.buyers, r.merchants) for r in rows.collect()} == expected
+    # only sums are copied to the subtotals, never a row per buyer or merchant
+    copied = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand [" in line]
+    assert copied and not any("client_id#" in line or "merchant_id#" in line for line in copied)
+
+
 def test_kpi_history_keeps_sums_and_no_clients(sales, monkeypatch):
     kept, checkpoint = [], type(sales).checkpoint
     monkeypatch.setattr(type(sales), "checkpoint", lambda self, eager=True: kept.append(checkpoint(self, eager)) or kept[-1])
