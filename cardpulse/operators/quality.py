@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.classes import income_class
@@ -15,29 +15,36 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     corrections, late arrival and unparsable amounts.
 
     Copies of a line are first collapsed to one row with a multiplicity, which
-    keeps every later count exact. Lines are then counted by month and id, and
-    by month, so the feed is read once. An id is versioned in a month when it
-    has two or more different lines in that month.
+    keeps every later count exact. Their flags are then sorted by id and month, where
+    the second line marks a versioned id, and summed per month. A hash table by
+    month and id would hold nearly all lines of a task a second time.
     """
     ts = purchase_time(F.col("date"))
     # Lines equal in id and received_at are copies, so the other columns need not be compared.
     lines = feed.groupBy("id", "received_at", "date", "amount").agg(F.count(F.lit(1)).alias("k"))
     typed = lines.withColumns({"ts": ts, "amt": parse_amount(F.col("amount"))})
     late = F.col("received_at") > F.col("ts") + F.expr("INTERVAL 24 HOURS")
+    flagged = typed.select(
+        year_month(F.col("ts")).alias("year_month"),
+        "id",
+        "k",
+        late.alias("late"),
+        (F.col("amount").isNotNull() & F.col("amt").isNull()).alias("bad"),
+        F.col("amount").isNull().alias("no_amount"),
+    )
+    place = F.row_number().over(Window.partitionBy("id", "year_month").orderBy("id"))
 
     def lines_where(condition: F.Column) -> F.Column:
         return F.sum(F.when(condition, F.col("k")).otherwise(0))
 
-    per_id = typed.groupBy(year_month(F.col("ts")).alias("year_month"), "id").agg(
+    return flagged.withColumn("place", place).groupBy("year_month").agg(
         F.sum("k").alias("lines"),
         F.sum(F.col("k") - 1).alias("repeat_lines"),
-        (F.count(F.lit(1)) >= 2).cast("bigint").alias("versioned_ids"),
-        lines_where(late).alias("late_lines"),
-        lines_where(F.col("amount").isNotNull() & F.col("amt").isNull()).alias("bad_amount"),
-        lines_where(F.col("amount").isNull()).alias("null_amount"),
+        F.count_if(F.col("place") == 2).alias("versioned_ids"),
+        lines_where(F.col("late")).alias("late_lines"),
+        lines_where(F.col("bad")).alias("bad_amount"),
+        lines_where(F.col("no_amount")).alias("null_amount"),
     )
-    counts = [c for c in per_id.columns if c not in ("year_month", "id")]
-    return per_id.groupBy("year_month").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
 def holder_checks(holders: DataFrame) -> dict[str, F.Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 
@@ -76,3 +77,9 @@ def test_jobs_read_the_month_table_of_the_session(spark, sf0001):
         assert {name: rows(name, base) for name in names} == expected
     finally:
         spark.conf.unset(jobs.MONTH_TABLE)
+
+
+def test_quality_report_holds_the_lines_of_a_task_once(spark, sf0001):
+    plan = _plan(jobs.feed_quality_report_job(spark, sf0001))
+    # one hash table by id before the exchange and one after it
+    assert len(re.findall(r"HashAggregate\(keys=\[[^\]]*\bid#", plan)) == 2
